@@ -17,6 +17,14 @@ WS_CLASS = r"[ \t\n\x0B\f\r]"
 TRAILING_WS = WS_CLASS + r"+\z"
 ALL_WS = r"\A" + WS_CLASS + r"+\z"
 
+# Lines with no field (whitespace only) and with at most one field; possessive
+# quantifiers keep the match linear on long lines.
+NO_FIELDS = r"\A" + WS_CLASS + r"++\z"
+AT_MOST_ONE_FIELD = r"\A[^ \t\n\x0B\f\r]*+" + WS_CLASS + r"*+\z"
+STARTS_WITH_WS = r"\A" + WS_CLASS
+# Field 1 is empty: the first field is followed by two whitespace characters.
+EMPTY_SECOND_FIELD = r"\A[^ \t\n\x0B\f\r]*+" + WS_CLASS + "{2}"
+
 # An integer as the count and value columns accept it: optional sign, ASCII digits.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
@@ -37,6 +45,34 @@ def split_ws(line: Column | str) -> Column:
     ).otherwise(F.split(stripped, WS_CLASS, -1))
 
 
+def has_fields(line: Column | str, n: int) -> Column:
+    """True when ``line`` splits into at least ``n`` (0, 1 or 2) fields.
+
+    Decided with one anchored regular expression on the line itself, so a
+    filter on it never re-runs the full split.
+    """
+    line = _col(line)
+    if n <= 0:
+        return F.lit(True)
+    if n == 1:
+        return ~line.rlike(NO_FIELDS)
+    if n == 2:
+        return ~line.rlike(AT_MOST_ONE_FIELD)
+    return F.size(split_ws(line)) >= n
+
+
+def leading_fields(line: Column | str, n: int) -> Column:
+    """Fields 0..n-1 of ``line`` without splitting the rest of it.
+
+    The split stops after ``n`` separators, so a long tail (an extra field of
+    several KB) is not cut up.  For lines that have at least ``n`` fields the
+    first ``n`` entries equal those of ``split_ws``; a field that ``split_ws``
+    would drop as trailing comes back as ``''`` rather than missing, which the
+    callers treat alike.
+    """
+    return F.split(_col(line), WS_CLASS, n + 1)
+
+
 def field(fields: Column | str, i: int) -> Column:
     """Field ``i`` (0-based) of a field array, null when the line is too short."""
     return F.get(_col(fields), i)

@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.fields import field, fail_unless, split_ws
+from logtally.functions.fields import (
+    AT_MOST_ONE_FIELD, EMPTY_SECOND_FIELD, NO_FIELDS, STARTS_WITH_WS,
+    fail_unless, field, has_fields, leading_fields, split_ws,
+)
 from logtally.functions.timeparse import event_time
 
 MALFORMED_MODES = ("fail", "skip")
@@ -40,12 +43,12 @@ def project_fields(df: DataFrame, on_malformed: str = "fail",
     out (``'skip'``); ``too_few_fields`` lists those lines for quarantine.
     """
     _check_mode(on_malformed)
-    fielded = df.select(*keep, split_ws(col).alias("fields"))
-    ok = F.size("fields") >= 2
+    ok = has_fields(col, 2)
     if on_malformed == "fail":
-        fielded = fielded.filter(fail_unless(ok, "access line with fewer than two fields"))
+        kept = df.filter(fail_unless(ok, "access line with fewer than two fields"))
     else:
-        fielded = fielded.filter(ok)
+        kept = df.filter(ok)
+    fielded = kept.select(*keep, leading_fields(col, 2).alias("fields"))
     return fielded.select(
         *keep, field("fields", 0).alias("user_name"), field("fields", 1).alias("action")
     )
@@ -53,7 +56,7 @@ def project_fields(df: DataFrame, on_malformed: str = "fail",
 
 def too_few_fields(df: DataFrame, col: str = "line") -> DataFrame:
     """Lines with fewer than two fields: the lines the log jobs skip in skip mode."""
-    return df.filter(F.size(split_ws(col)) < 2)
+    return df.filter(~has_fields(col, 2))
 
 
 def filter_action(df: DataFrame, action: str = "login") -> DataFrame:
@@ -69,23 +72,25 @@ def user_names(df: DataFrame, on_malformed: str = "fail", col: str = "line",
     and fails the job unless ``on_malformed='skip'``.
     """
     _check_mode(on_malformed)
-    fielded = df.select(*keep, split_ws(col).alias("fields"))
-    ok = F.size("fields") >= 1
+    ok = has_fields(col, 1)
     if on_malformed == "fail":
-        fielded = fielded.filter(fail_unless(ok, "whitespace-only access line has no user"))
+        kept = df.filter(fail_unless(ok, "whitespace-only access line has no user"))
     else:
-        fielded = fielded.filter(ok)
-    return fielded.select(*keep, field("fields", 0).alias("user_name"))
+        kept = df.filter(ok)
+    return kept.select(*keep, field(leading_fields(col, 1), 0).alias("user_name"))
 
 
-def quarantine_reason(fields: Column) -> Column:
-    """Why a split access line is unusable, or null when it is a valid record."""
-    n = F.size(fields)
+def quarantine_reason(line: Column) -> Column:
+    """Why an access line is unusable, or null when it is a valid record.
+
+    Decided from the raw line with anchored regular expressions, so filtering
+    on it does not repeat the field split.
+    """
     return (
-        F.when(n == 0, F.lit("no_fields"))
-        .when(n == 1, F.lit("one_field"))
-        .when(field(fields, 0) == "", F.lit("empty_user"))
-        .when(field(fields, 1) == "", F.lit("empty_action"))
+        F.when(line.rlike(NO_FIELDS), F.lit("no_fields"))
+        .when(line.rlike(AT_MOST_ONE_FIELD), F.lit("one_field"))
+        .when(line.rlike(STARTS_WITH_WS), F.lit("empty_user"))
+        .when(line.rlike(EMPTY_SECOND_FIELD), F.lit("empty_action"))
     )
 
 
@@ -95,7 +100,10 @@ def parse_access_lines(df: DataFrame) -> DataFrame:
     ``reason`` is null for a usable line.  Copies are not removed here; see
     ``access_records`` and ``access_quarantine``.
     """
-    fielded = df.withColumn("_f", split_ws("line"))
+    fielded = df.select(
+        "line_id", "src_file", "byte_offset", "line", "arrived_at",
+        quarantine_reason(F.col("line")).alias("reason"), leading_fields("line", 5).alias("_f"),
+    )
     ip = field("_f", 2)
     return fielded.select(
         "line_id", "src_file", "byte_offset", "line", "arrived_at",
@@ -103,7 +111,7 @@ def parse_access_lines(df: DataFrame) -> DataFrame:
         field("_f", 1).alias("action"),
         F.when(ip != "", ip).alias("ip"),
         event_time(field("_f", 3), field("_f", 4)).alias("event_time"),
-        quarantine_reason(F.col("_f")).alias("reason"),
+        "reason",
     )
 
 
@@ -114,19 +122,23 @@ def access_records(lines: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS)
     """Valid access records, one per distinct ``line_id``.
 
     The lines are parsed and filtered before the copies are dropped, so the
-    shuffle on ``line_id`` moves only the typed, needed columns, not raw lines.
+    shuffle moves only the typed, needed columns, not raw lines.  Copies are
+    exact, so a ``distinct`` over those columns drops them; it plans as a hash
+    aggregate with a map-side partial step.
     """
-    parsed = parse_access_lines(lines).filter(F.col("reason").isNull())
+    usable = lines.filter(quarantine_reason(F.col("line")).isNull())
+    parsed = parse_access_lines(usable)
     cols = list(dict.fromkeys(("line_id",) + tuple(columns)))
-    return parsed.select(*cols).dropDuplicates(["line_id"])
+    return parsed.select(*cols).distinct()
 
 
 def access_quarantine(lines: DataFrame) -> DataFrame:
     """Unusable access lines, one per ``line_id``, with the first reason that applies."""
-    parsed = parse_access_lines(lines).filter(F.col("reason").isNotNull())
-    return parsed.select("line_id", "line", "reason").dropDuplicates(["line_id"])
+    reason = quarantine_reason(F.col("line"))
+    bad = lines.select("line_id", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return bad.distinct()
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; redelivered copies are exact, so any copy will do."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``; redelivered copies are exact, so ``distinct`` drops them."""
+    return lines.distinct()

@@ -29,7 +29,7 @@ def corpus_lines(text_lines: DataFrame, distinct: bool = False, strip_bom: bool
     """
     df = text_lines.select("file_name", "line_no", "line")
     if distinct:
-        df = df.dropDuplicates(["file_name", "line_no"])
+        df = df.distinct()
     if strip_bom:
         df = df.withColumn("line", strip_first_line_bom("line", "line_no"))
     return df

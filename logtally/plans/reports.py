@@ -84,7 +84,7 @@ def line_quality_by_file(spark: SparkSession, d: str) -> DataFrame:
     """Per log source file: lines, usable, quarantined and usable-without-time counts."""
     parsed = al.parse_access_lines(_access(spark, d)).select(
         "line_id", "src_file", "reason", "event_time"
-    ).dropDuplicates(["line_id"])
+    ).distinct()
     return act.line_quality_by_file(parsed)
 
 
