@@ -23,7 +23,7 @@ def java_split(line: str) -> list[str]:
 
 GOLDEN = [
     ("a  a", ["a", "", "a"]), (" a", ["", "a"]), ("", [""]), ("a ", ["a"]), (" ", []),
-    ("a\tb\r", ["a", "b"]), ("x y z", ["x y", "z"]), ("\x0b", []), ("a\x0bb", ["a", "b"]),
+    ("a\tb\r", ["a", "b"]), ("x\u00a0y z", ["x\u00a0y", "z"]), ("\x0b", []), ("a\x0bb", ["a", "b"]),
     ("\u3000a b", ["\u3000a", "b"]), ("a\u0085b", ["a\u0085b"]),
 ]
 
