@@ -537,3 +537,25 @@ report AS (
   SELECT DISTINCT k, 1, NULL, repeat('-', 10) || chr(9) || repeat('-', 9) FROM kv_typed WHERE reason IS NULL
 )
 SELECT line, row_number() OVER (ORDER BY k, flag, v) AS pos FROM report"""
+
+
+# --- incremental tables ------------------------------------------------------------------------
+
+def upsert_login_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Per-user login totals maintained by merging one event day at a time."""
+    from logtally.plans.merges import upsert_login_totals as run
+
+    return run(spark, d, work_path(spark, "login_totals"))
+
+
+UPSERT_LOGIN_TOTALS_SQL = f"""WITH {PARSED_ACCESS}
+SELECT user_name, count(*) AS total_logins, min(CAST(event_time AS DATE)) AS first_login_day,
+       max(CAST(event_time AS DATE)) AS last_login_day, count(DISTINCT CAST(event_time AS DATE)) AS days_active
+FROM records WHERE action = 'login' AND event_time IS NOT NULL GROUP BY user_name"""
+
+INGEST_ACCESS_LOG_TABLE_SQL = f"""WITH {PARSED_ACCESS}
+SELECT line_id, user_name, action, ip, event_time, arrived_at, CAST(event_time AS DATE) AS event_day
+FROM records"""
+
+INCREMENTAL_WORD_COUNT_SQL = f"""WITH {CORPUS_DISTINCT}
+SELECT w AS word, count(*) AS cnt FROM (SELECT unnest({tokens_sql('line')}) AS w FROM corpus) GROUP BY w"""
