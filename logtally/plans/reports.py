@@ -559,3 +559,16 @@ FROM records"""
 
 INCREMENTAL_WORD_COUNT_SQL = f"""WITH {CORPUS_DISTINCT}
 SELECT w AS word, count(*) AS cnt FROM (SELECT unnest({tokens_sql('line')}) AS w FROM corpus) GROUP BY w"""
+
+
+# --- results of the streaming jobs, stated over the whole table ------------------------------
+
+STREAMING_LOGIN_COUNTS_SQL = f"""SELECT f[1] AS user_name, count(*) AS cnt
+FROM (SELECT {split_sql('line')} AS f FROM (SELECT DISTINCT * FROM access_lines))
+WHERE len(f) >= 2 AND f[2] = 'login' GROUP BY f[1]"""
+
+STREAMING_NEW_USERS_SQL = f"""WITH {PARSED_ACCESS}
+SELECT user_name, min(arrived_at) AS first_arrived_at,
+       min(line_id) FILTER (WHERE arrived_at = first_at) AS first_line_id
+FROM (SELECT *, min(arrived_at) OVER (PARTITION BY user_name) AS first_at FROM records)
+GROUP BY user_name"""
