@@ -97,6 +97,18 @@ def login_counts_job(lines: DataFrame, output: str, action: str = "login",
     return scan_sequence_file(lines.sparkSession, output)
 
 
+def action_leaderboard(lines: DataFrame, action: str = "login", ascending: bool = False,
+                       on_malformed: str = "fail") -> DataFrame:
+    """Users ordered by their count of ``action`` lines, as one lazy plan.
+
+    Projection, per-user count and global sort (ties by user name); nothing is
+    written.  ``login_leaderboard_job`` numbers and writes this ranking.
+    """
+    projected = al.project_fields(_lines_with_id(lines), on_malformed=on_malformed, keep=())
+    counts = ct.action_counts(projected, action)
+    return od.sort_counts_asc(counts) if ascending else od.sort_counts_desc(counts)
+
+
 def login_leaderboard_job(lines: DataFrame, output: str, action: str = "login",
                           ascending: bool = False, on_malformed: str = "fail",
                           inputs: Iterable[str] = ()) -> DataFrame:
@@ -107,10 +119,7 @@ def login_leaderboard_job(lines: DataFrame, output: str, action: str = "login",
     lines so the files read in name order give the ranking.  Returns
     ``user_name, cnt, pos``.
     """
-    projected = al.project_fields(_lines_with_id(lines), on_malformed=on_malformed, keep=())
-    counts = ct.action_counts(projected, action)
-    ordered = od.sort_counts_asc(counts) if ascending else od.sort_counts_desc(counts)
-    ranked = od.attach_positions(ordered)
+    ranked = od.attach_positions(action_leaderboard(lines, action, ascending, on_malformed))
     sink_delimited_text(ranked, output, ["user_name", "cnt"], inputs=inputs)
     return ranked.select("user_name", "cnt", "pos")
 

@@ -8,9 +8,9 @@ whose names start with ``_`` or ``.`` are ignored.  Writing produces exactly
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -91,3 +91,15 @@ def sink_delimited_text(df: DataFrame, path: str, columns: Sequence[str], sep: s
     spark = df.sparkSession
     guard_output(spark, path, inputs, df)
     to_delimited_lines(df, columns, sep).write.mode("overwrite").text(path)
+
+
+def sink_overwrite(df: DataFrame, path: str, writer: Callable[[DataFrameWriter, str], None],
+                   inputs: Iterable[str] = ()) -> None:
+    """Replace the folder ``path`` with ``df`` written by ``writer``, refusing to touch inputs.
+
+    ``writer`` receives a writer already in overwrite mode, for example
+    ``lambda w, p: w.parquet(p)``.  The guard runs before anything is written,
+    so a refused call leaves ``path`` as it was.
+    """
+    guard_output(df.sparkSession, path, inputs, df)
+    writer(df.write.mode("overwrite"), path)
