@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.timeparse import utc_day
 from logtally.operators import access_log as al
 from logtally.operators import activity as act
 from logtally.operators import corpus as cp

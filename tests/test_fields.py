@@ -4,7 +4,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from logtally.functions.fields import has_fields, leading_fields, parse_long, split_ws
 

@@ -4,7 +4,6 @@ The lines below are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from logtally.operators import access_log as al
 from logtally.operators import counts as ct

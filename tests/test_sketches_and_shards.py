@@ -1,13 +1,10 @@
 """Estimates within their bounds against exact counts, and the laws of sharded sort output."""
 
-import os
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from logtally.operators import access_log as al
 from logtally.operators import graph as gr
-from logtally.operators import ordering as od
 from logtally.operators import sketches as sk
 from logtally.plans import analytics as an
 from logtally.plans import reports as r
