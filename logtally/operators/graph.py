@@ -19,7 +19,11 @@ def connected_components(pairs: DataFrame, node: str = "node", attr: str = "attr
     ``pairs`` holds (node, attr) rows; two nodes are linked when they share an
     attr value.  Node order is Spark's string order (UTF-8 bytes).
     """
-    edges = pairs.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct().checkpoint(eager=True)
+    pairs = pairs.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct().checkpoint(eager=True)
+    nodes = pairs.select("n").distinct()
+    # An attr value held by one node links nothing; only shared values take part in the rounds.
+    shared = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").select("a")
+    edges = pairs.join(shared, "a", "left_semi").checkpoint(eager=True)
     labels = edges.select("n").distinct().withColumn("lbl", F.col("n")).checkpoint(eager=True)
     while True:
         via_attr = edges.join(labels, "n").groupBy("a").agg(F.min("lbl").alias("m"))
@@ -32,7 +36,10 @@ def connected_components(pairs: DataFrame, node: str = "node", attr: str = "attr
                         .filter(F.col("lbl") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("lbl").alias("component"))
+            linked = nodes.join(labels, "n", "left").select(
+                F.col("n").alias(node), F.coalesce(F.col("lbl"), F.col("n")).alias("component")
+            )
+            return linked
 
 
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:
