@@ -91,11 +91,12 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) ->
     """Sessions: runs of a user's records with no gap over ``gap_s`` seconds.
 
     A plain window per user would put a hot user's whole history in one task.
-    Instead records are first cut into segments inside (user, time chunk)
-    windows, whose size is bounded by the chunk length.  Segments are then
-    chained per user; a user has at most span/gap + span/chunk segments, a
-    bound set by time, not by data volume.  Distinct actions are counted with a
-    join of (segment, action) pairs to the segment-to-session map.
+    Instead records are cut into segments inside (user, time chunk) windows,
+    whose size is bounded by the chunk length, and summarized once per
+    (segment, action); that summary is checkpointed, so the records are read
+    and shuffled a single time.  Segments are then chained per user: a user has
+    at most span/gap + span/chunk segments, a bound set by time, not by data
+    volume.
     """
     gap_us = gap_s * 1_000_000
     rows = records.filter(F.col("event_time").isNotNull()).select(
@@ -104,13 +105,15 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) ->
 
     w_chunk = Window.partitionBy("user_name", "chunk").orderBy("t")
     prev = F.lag("t").over(w_chunk)
-    seg_start = (prev.isNull() | ((F.col("t") - prev) > gap_us)).cast("int")
-    rows = rows.withColumn("_brk", seg_start).withColumn(
-        "seg", F.sum("_brk").over(w_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    rows = rows.withColumn("_brk", (prev.isNull() | ((F.col("t") - prev) > gap_us)).cast("int")) \
+               .withColumn("seg", F.sum("_brk").over(w_chunk.rowsBetween(Window.unboundedPreceding, 0)))
 
-    segs = rows.groupBy("user_name", "chunk", "seg").agg(
+    seg_actions = rows.groupBy("user_name", "chunk", "seg", "action").agg(
         F.min("t").alias("s_start"), F.max("t").alias("s_end"), F.count(F.lit(1)).alias("n")
+    ).checkpoint(eager=True)
+
+    segs = seg_actions.groupBy("user_name", "chunk", "seg").agg(
+        F.min("s_start").alias("s_start"), F.max("s_end").alias("s_end")
     )
     w_user = Window.partitionBy("user_name").orderBy("s_start")
     prev_end = F.lag("s_end").over(w_user)
@@ -118,22 +121,12 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) ->
         "_new", (prev_end.isNull() | ((F.col("s_start") - prev_end) > gap_us)).cast("int")
     ).withColumn(
         "session", F.sum("_new").over(w_user.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    ).select("user_name", "chunk", "seg", "session")
 
-    sessions = segs.groupBy("user_name", "session").agg(
-        F.min("s_start").alias("_start"), F.max("s_end").alias("_end"),
+    tagged = seg_actions.join(segs, on=["user_name", "chunk", "seg"])
+    return tagged.groupBy("user_name", "session").agg(
+        F.timestamp_micros(F.min("s_start")).alias("session_start"),
+        F.timestamp_micros(F.max("s_end")).alias("session_end"),
         F.sum("n").cast("long").alias("records"),
-    )
-    seg_actions = rows.select("user_name", "chunk", "seg", "action").distinct()
-    actions = (
-        seg_actions.join(segs.select("user_name", "chunk", "seg", "session"),
-                         on=["user_name", "chunk", "seg"])
-        .select("user_name", "session", "action").distinct()
-        .groupBy("user_name", "session").agg(F.count(F.lit(1)).alias("actions"))
-    )
-    return sessions.join(actions, on=["user_name", "session"]).select(
-        "user_name",
-        F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"),
-        "records", "actions",
-    )
+        F.countDistinct("action").alias("actions"),
+    ).drop("session")
