@@ -71,6 +71,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._head: tuple[int, str | None] | None = None
 
     def ledger(self) -> DataFrame:
         p = f"{self.path}/ledger"
@@ -79,9 +80,14 @@ class VersionedTable:
         return self.spark.createDataFrame([], self.LEDGER)
 
     def head(self) -> tuple[int, str | None]:
-        """(version, state folder) of the current state; (0, None) when empty."""
-        row = self.ledger().orderBy(F.col("version").desc()).select("version", "state").first()
-        return (row.version, row.state) if row else (0, None)
+        """(version, state folder) of the current state; (0, None) when empty.
+
+        Read from the ledger once, then kept up to date by ``commit``.
+        """
+        if self._head is None:
+            row = self.ledger().orderBy(F.col("version").desc()).select("version", "state").first()
+            self._head = (row.version, row.state) if row else (0, None)
+        return self._head
 
     def current(self, schema: T.StructType) -> DataFrame:
         _, state = self.head()
@@ -102,6 +108,7 @@ class VersionedTable:
             F.lit(state).alias("state"),
         )
         rows.write.mode("append").parquet(f"{self.path}/ledger")
+        self._head = (version + 1, state)
 
 
 TOTALS = T.StructType([
