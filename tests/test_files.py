@@ -79,3 +79,34 @@ def test_sequence_file_round_trip_and_limits(spark, scratch):
     wide = spark.createDataFrame([(2147483648, "x")], "cnt long, user_name string")
     with pytest.raises(Exception, match="beyond 32 bits"):
         sink_sequence_file(wide, scratch + "/w")
+
+
+def test_sequence_file_header_names_writable_classes(spark, scratch):
+    df = spark.createDataFrame([(3, "al")], "cnt long, user_name string")
+    sink_sequence_file(df, scratch + "/h")
+    head = read_bytes(scratch + "/h")[:120]
+    assert head.startswith(b"SEQ")
+    assert b"org.apache.hadoop.io.IntWritable" in head and b"org.apache.hadoop.io.Text" in head
+
+
+def test_key_sorted_shard_files_hold_whole_keys(spark, scratch):
+    from logtally.operators.ordering import key_sorted_shards
+
+    # Made-up key/value rows with one hot key.
+    rows = [("hot", i) for i in range(50)] + [(f"k{i % 7}", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    out = scratch + "/shards"
+    sink_delimited_text(key_sorted_shards(df, "k", "v", 3), out, ["k", "v"])
+    files = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(files) <= 3
+    seen = {}
+    for f in files:
+        lines = open(os.path.join(out, f)).read().splitlines()
+        keys = [ln.split("\t")[0] for ln in lines]
+        runs = [k for i, k in enumerate(keys) if i == 0 or keys[i - 1] != k]
+        assert len(runs) == len(set(runs)), "a key's lines are not contiguous"
+        for k in set(keys):
+            assert k not in seen, "a key is split across files"
+            seen[k] = f
+            vals = [int(ln.split("\t")[1]) for ln in lines if ln.split("\t")[0] == k]
+            assert vals == sorted(vals)
