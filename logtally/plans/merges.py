@@ -24,17 +24,11 @@ from pyspark.sql import types as T
 from logtally.functions.timeparse import utc_day
 from logtally.operators import access_log as al
 from logtally.operators import corpus as cp
+from logtally.sources.paths import exists
 
 TABLE_COLUMNS = ("line_id", "user_name", "action", "ip", "event_time", "arrived_at", "event_day")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
     """Merge one batch of raw access lines into the day-partitioned records table.
 
@@ -44,14 +38,14 @@ def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None =
     """
     spark = lines.sparkSession
     recs = al.access_records(lines).withColumn("event_day", utc_day("event_time"))
-    if _exists(spark, table):
+    if exists(spark, table):
         have = spark.read.parquet(table).select("event_day", "line_id")
         cond = (recs["line_id"] == have["line_id"]) & recs["event_day"].eqNullSafe(have["event_day"])
         recs = recs.join(have, cond, "left_anti")
     recs.select(*TABLE_COLUMNS).write.mode("append").partitionBy("event_day").parquet(table)
     if quarantine:
         bad = al.access_quarantine(lines)
-        if _exists(spark, quarantine):
+        if exists(spark, quarantine):
             bad = bad.join(spark.read.parquet(quarantine).select("line_id"), "line_id", "left_anti")
         bad.write.mode("append").parquet(quarantine)
 
@@ -75,7 +69,7 @@ class VersionedTable:
 
     def ledger(self) -> DataFrame:
         p = f"{self.path}/ledger"
-        if _exists(self.spark, p):
+        if exists(self.spark, p):
             return self.spark.read.schema(self.LEDGER).parquet(p)
         return self.spark.createDataFrame([], self.LEDGER)
 

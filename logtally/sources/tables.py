@@ -46,15 +46,18 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read table ``name`` (``<tables_dir>/<name>.parquet``) with its declared schema.
 
     Parquet splits only at row groups, so a table stored as a few large row
     groups scans in a few tasks.  With ``spread`` such a scan is redistributed
     round-robin over the cluster's default parallelism, so the CPU-heavy line
     parsing that follows uses every core.  A large table already has more
-    splits than cores and is left as it is.
+    splits than cores and is left as it is.  By default only tables of raw
+    lines, which are parsed after the scan, are spread.
     """
+    if spread is None:
+        spread = "line" in SCHEMAS[name].fieldNames()
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism

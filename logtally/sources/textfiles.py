@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.sources.paths import qualify
+
 
 def scan_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per line (column ``line``) of every text file under ``path``.
@@ -37,14 +39,6 @@ def _quote(s: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in s)
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of ``path`` (scheme and authority), without a trailing slash."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toString().rstrip("/")
-
-
 def _inside(child: str, parent: str) -> bool:
     return child == parent or child.startswith(parent + "/")
 
