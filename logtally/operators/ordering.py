@@ -153,3 +153,18 @@ def dense_rank_desc(df: DataFrame, col: str, name: str = "rnk",
     n_values = ranked.count()
     side = F.broadcast(ranked) if n_values <= broadcast_limit else ranked
     return df.join(side, on=col, how="inner")
+
+
+def top_values_per_key(df: DataFrame, key: str = "k", value: str = "v", k: int = 3,
+                       name: str = "rank_in_key") -> DataFrame:
+    """The ``k`` largest values of each key, numbered 1..k (ties in any order).
+
+    Written as ``row_number() <= k`` over a per-key window, which Spark plans
+    with a partial window group limit before the shuffle: every input
+    partition forwards at most ``k`` rows per key, so a key holding a third of
+    all rows still moves only ``k`` rows per partition.
+    """
+    from pyspark.sql.window import Window
+
+    w = Window.partitionBy(key).orderBy(F.col(value).desc())
+    return df.withColumn(name, F.row_number().over(w).cast("bigint")).filter(F.col(name) <= k)

@@ -304,6 +304,18 @@ def key_sorted_shards(spark: SparkSession, d: str, num_shards: int = 4) -> DataF
     return sharded.select("k", "v", "shard", "rank_in_key")
 
 
+def top_values_per_key(spark: SparkSession, d: str, k: int = 3) -> DataFrame:
+    """The three largest values of each key of the key/value lines."""
+    vals = kv.kv_values(read_table(spark, d, "kv_lines"), on_malformed="skip")
+    return od.top_values_per_key(vals, "k", "v", k).select("k", "v", "rank_in_key")
+
+
+TOP_VALUES_PER_KEY_SQL = f"""WITH {KV_PARSED}
+SELECT k, v, rank_in_key FROM (
+  SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY v DESC) AS rank_in_key
+  FROM kv_typed WHERE reason IS NULL) WHERE rank_in_key <= 3"""
+
+
 def parse_counts(spark: SparkSession, d: str) -> DataFrame:
     lines = read_table(spark, d, "count_lines")
     _write_read(kv.count_lines_quarantine(lines), spark, "count_quarantine")

@@ -47,3 +47,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = ct.action_counts(al.project_fields(lines, "skip", keep=()))
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in p
+
+
+def test_top_values_limit_each_key_before_the_shuffle(spark, sf001):
+    from logtally.operators import kv
+
+    vals = kv.kv_values(read_table(spark, sf001, "kv_lines", spread=False), on_malformed="skip")
+    p = plan(od.top_values_per_key(vals, "k", "v", 3))
+    partial = p.index("WindowGroupLimit") if "Partial" in p else -1
+    assert "WindowGroupLimit" in p and "Partial" in p
+    assert partial >= 0

@@ -42,6 +42,7 @@ CASES = {
     "key_value_extremes": (r.key_value_extremes, r.KEY_VALUE_EXTREMES_SQL),
     "secondary_sort": (r.secondary_sort, r.SECONDARY_SORT_SQL),
     "parse_counts": (r.parse_counts, r.PARSE_COUNTS_SQL),
+    "top_values_per_key": (r.top_values_per_key, r.TOP_VALUES_PER_KEY_SQL),
     "count_lines_quarantine": (r.count_lines_quarantine, r.COUNT_LINES_QUARANTINE_SQL),
     "merged_user_totals": (r.merged_user_totals, r.MERGED_USER_TOTALS_SQL),
     "explode_tokens": (r.explode_tokens, r.EXPLODE_TOKENS_SQL),
@@ -87,7 +88,8 @@ def test_report_matches_sql(spark, sf001, name):
 
 ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "word_count_job",
        "secondary_sort_report_job", "sort_login_counts_asc_job", "user_sessions", "sum_by_key",
-       "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals"]
+       "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
+       "top_values_per_key"]
 
 
 @pytest.mark.parametrize("name", ODD)
