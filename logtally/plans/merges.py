@@ -34,15 +34,24 @@ def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None =
 
     Valid records (one per line_id) whose line_id is absent from the table are
     appended under ``event_day=...``; invalid lines go, once per line_id, to
-    ``quarantine`` in the same way.
+    ``quarantine`` in the same way.  The batch is parsed once and checkpointed;
+    only the table partitions of the event days the batch touches (a short
+    list, bounded by the days in the batch) are read to find ids already
+    loaded, so a load costs in proportion to the batch, not to the table.
     """
     spark = lines.sparkSession
-    recs = al.access_records(lines).withColumn("event_day", utc_day("event_time"))
+    recs = al.access_records(lines).withColumn("event_day", utc_day("event_time")) \
+             .select(*TABLE_COLUMNS).checkpoint(eager=True)
     if exists(spark, table):
-        have = spark.read.parquet(table).select("event_day", "line_id")
+        days = [r.event_day for r in recs.select("event_day").distinct().collect()]
+        known = [d for d in days if d is not None]
+        touched = F.col("event_day").isin(known) if known else F.lit(False)
+        if len(known) < len(days):
+            touched = touched | F.col("event_day").isNull()
+        have = spark.read.parquet(table).filter(touched).select("event_day", "line_id")
         cond = (recs["line_id"] == have["line_id"]) & recs["event_day"].eqNullSafe(have["event_day"])
         recs = recs.join(have, cond, "left_anti")
-    recs.select(*TABLE_COLUMNS).write.mode("append").partitionBy("event_day").parquet(table)
+    recs.write.mode("append").partitionBy("event_day").parquet(table)
     if quarantine:
         bad = al.access_quarantine(lines)
         if exists(spark, quarantine):
