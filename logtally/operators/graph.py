@@ -29,17 +29,20 @@ def connected_components(pairs: DataFrame, node: str = "node", attr: str = "attr
         via_attr = edges.join(labels, "n").groupBy("a").agg(F.min("lbl").alias("m"))
         spread = edges.join(via_attr, "a").groupBy("n").agg(F.min("m").alias("lbl"))
         hop = labels.select(F.col("n").alias("_l"), F.col("lbl").alias("_ll"))
-        jumped = spread.join(hop, spread["lbl"] == hop["_l"], "left").select(
-            "n", F.least(F.col("lbl"), F.coalesce(F.col("_ll"), F.col("lbl"))).alias("lbl")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("lbl", "old"), "n") \
-                        .filter(F.col("lbl") != F.col("old")).limit(1).count()
-        labels = jumped
+        old = labels.select(F.col("n").alias("_n"), F.col("lbl").alias("_old"))
+        jumped = (
+            spread.join(hop, spread["lbl"] == hop["_l"], "left")
+            .select("n", F.least(F.col("lbl"), F.coalesce(F.col("_ll"), F.col("lbl"))).alias("lbl"))
+            .join(old, F.col("n") == F.col("_n"))
+            .select("n", "lbl", (F.col("lbl") != F.col("_old")).alias("_changed"))
+            .checkpoint(eager=True)
+        )
+        changed = jumped.filter("_changed").limit(1).count()
+        labels = jumped.select("n", "lbl")
         if changed == 0:
-            linked = nodes.join(labels, "n", "left").select(
+            return nodes.join(labels, "n", "left").select(
                 F.col("n").alias(node), F.coalesce(F.col("lbl"), F.col("n")).alias("component")
             )
-            return linked
 
 
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:

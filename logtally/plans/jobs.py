@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.fields import split_ws
+from logtally.functions.fields import has_fields
 from logtally.operators import access_log as al
 from logtally.operators import counts as ct
 from logtally.operators import kv
@@ -73,7 +73,7 @@ def distinct_users_job(lines: DataFrame, output: str, on_malformed: str = "fail"
     """
     lines = _lines_with_id(lines)
     if on_malformed == "skip":
-        bad = lines.filter(F.size(split_ws("line")) == 0).select("line_id", "line")
+        bad = lines.filter(~has_fields("line", 1)).select("line_id", "line")
         write_quarantine(bad, quarantine, inputs)
     users = ct.distinct_users(al.user_names(lines, on_malformed=on_malformed))
     sink_delimited_text(users, output, ["user_name"], inputs=inputs)
