@@ -16,7 +16,6 @@ ISO_UTC = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 DATE_ONLY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_ONLY = r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 EPOCH_SECONDS = r"\A[0-9]{1,12}\z"
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
 def event_time(f3: Column | str, f4: Column | str) -> Column:
@@ -24,15 +23,18 @@ def event_time(f3: Column | str, f4: Column | str) -> Column:
 
     Accepted: ``YYYY-MM-DDTHH:MM:SSZ`` in field 3, epoch seconds (digits) in
     field 3, or ``YYYY-MM-DD`` in field 3 followed by ``HH:MM:SS`` in field 4.
+    The shape is checked with a regular expression; the value then goes
+    through Spark's string-to-timestamp cast, which reads the explicit ``Z``
+    as UTC (so the session time zone does not matter) and yields null for an
+    impossible date or time.
     """
     f3, f4 = _col(f3), _col(f4)
-    fmt = F.lit(ISO_FORMAT)
     return (
-        F.when(f3.rlike(ISO_UTC), F.try_to_timestamp(f3, fmt))
+        F.when(f3.rlike(ISO_UTC), f3.try_cast("timestamp"))
         .when(f3.rlike(EPOCH_SECONDS), F.timestamp_seconds(f3.try_cast("bigint")))
         .when(
             f3.rlike(DATE_ONLY) & f4.rlike(TIME_ONLY),
-            F.try_to_timestamp(F.concat(f3, F.lit("T"), f4, F.lit("Z")), fmt),
+            F.concat(f3, F.lit("T"), f4, F.lit("Z")).try_cast("timestamp"),
         )
     )
 
