@@ -87,7 +87,8 @@ def line_quality_by_file(parsed_unique: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) -> DataFrame:
+def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600,
+                  copies_of: str | None = None) -> DataFrame:
     """Sessions: runs of a user's records with no gap over ``gap_s`` seconds.
 
     A plain window per user would put a hot user's whole history in one task.
@@ -97,11 +98,19 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) ->
     and shuffled a single time.  Segments are then chained per user: a user has
     at most span/gap + span/chunk segments, a bound set by time, not by data
     volume.
+
+    With ``copies_of`` naming an id column, ``records`` may still hold exact
+    copies: rows are hash-partitioned on (user, chunk) once, and both the
+    copy removal and the window reuse that partitioning, so the records are
+    shuffled a single time.
     """
     gap_us = gap_s * 1_000_000
+    ids = [copies_of] if copies_of else []
     rows = records.filter(F.col("event_time").isNotNull()).select(
-        "user_name", "action", F.unix_micros("event_time").alias("t"),
+        *ids, "user_name", "action", F.unix_micros("event_time").alias("t"),
     ).withColumn("chunk", F.floor(F.col("t") / (chunk_s * 1_000_000)))
+    if copies_of:
+        rows = rows.repartition("user_name", "chunk").distinct().drop(copies_of)
 
     w_chunk = Window.partitionBy("user_name", "chunk").orderBy("t")
     prev = F.lag("t").over(w_chunk)

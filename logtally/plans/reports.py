@@ -232,7 +232,10 @@ SELECT event_day, count(*) AS records, count(*) FILTER (WHERE late > 3600) AS la
 
 
 def user_sessions(spark: SparkSession, d: str) -> DataFrame:
-    return act.user_sessions(_records(spark, d, "user_name", "action", "event_time"))
+    lines = _access(spark, d)
+    usable = al.parse_access_lines(lines.filter(al.quarantine_reason(F.col("line")).isNull()))
+    return act.user_sessions(usable.select("line_id", "user_name", "action", "event_time"),
+                             copies_of="line_id")
 
 
 USER_SESSIONS_SQL = f"""WITH {PARSED_ACCESS},
