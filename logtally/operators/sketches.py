@@ -38,19 +38,18 @@ SUMMARY_SCHEMA = T.StructType([
 
 def _misra_gries(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         seen = 0
         for pdf in batches:
             vc = pdf["item"].value_counts(dropna=False)
             seen += int(vc.sum())
-            for item, c in vc.items():
-                counters[item] = counters.get(item, 0) + int(c)
+            counters = counters.add(vc, fill_value=0).astype("int64")
             if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
+                cut = int(counters.nlargest(capacity + 1).iloc[-1])
+                counters = counters[counters > cut] - cut
         yield pd.DataFrame({
-            "item": list(counters) + [None],
-            "cnt": list(counters.values()) + [seen],
+            "item": list(counters.index) + [None],
+            "cnt": [int(c) for c in counters.to_numpy()] + [seen],
             "is_total": [False] * len(counters) + [True],
         })
     return run
