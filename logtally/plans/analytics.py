@@ -71,8 +71,9 @@ def sampled_range_boundaries(spark: SparkSession, d: str, num_shards: int = 2) -
 
 def shared_ip_user_groups(spark: SparkSession, d: str) -> DataFrame:
     """Users grouped by shared client addresses (connected components)."""
-    recs = al.access_records(read_table(spark, d, "access_lines"), ("user_name", "ip"))
-    pairs = recs.filter(F.col("ip").isNotNull()).select("user_name", "ip")
+    # Only the set of (user, ip) pairs matters, which copies do not change, so the
+    # copy-removing shuffle is skipped; the components step takes distinct pairs.
+    pairs = _valid_lines(spark, d).filter(F.col("ip").isNotNull()).select("user_name", "ip")
     comps = gr.connected_components(pairs, node="user_name", attr="ip")
     return gr.component_sizes(comps, node="user_name").select(
         "user_name", F.col("component").alias("group_id"), "group_size"
