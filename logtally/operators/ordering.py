@@ -168,3 +168,16 @@ def top_values_per_key(df: DataFrame, key: str = "k", value: str = "v", k: int =
 
     w = Window.partitionBy(key).orderBy(F.col(value).desc())
     return df.withColumn(name, F.row_number().over(w).cast("bigint")).filter(F.col(name) <= k)
+
+
+def top_per_group(df: DataFrame, group: str, k: int, order: Sequence[str | Column],
+                  name: str = "pos") -> DataFrame:
+    """The first ``k`` rows of each ``group`` in ``order``, numbered 1..k.
+
+    Like ``top_values_per_key``, ``row_number() <= k`` lets Spark keep only
+    ``k`` rows per group in each partition before the shuffle.
+    """
+    from pyspark.sql.window import Window
+
+    w = Window.partitionBy(group).orderBy(*_orders(order))
+    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)

@@ -173,6 +173,20 @@ ACTION_TOTALS_SQL = f"""WITH {PARSED_ACCESS}
 SELECT action, count(*) AS records, count(DISTINCT user_name) AS users FROM records GROUP BY action"""
 
 
+def top_users_per_action(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """For each action, the ``k`` users with the most records (ties by name)."""
+    counts = act.action_counts_by_user(_records(spark, d, "user_name", "action"))
+    order = [F.col("cnt").desc(), F.col("user_name").asc()]
+    return od.top_per_group(counts, "action", k, order).select("action", "user_name", "cnt", "pos")
+
+
+TOP_USERS_PER_ACTION_SQL = f"""WITH {PARSED_ACCESS},
+c AS (SELECT action, user_name, count(*) AS cnt FROM records GROUP BY action, user_name)
+SELECT action, user_name, cnt, pos FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY action ORDER BY cnt DESC, user_name) AS INTEGER) AS pos FROM c)
+WHERE pos <= 10"""
+
+
 def daily_login_counts(spark: SparkSession, d: str) -> DataFrame:
     return act.daily_action_counts(_records(spark, d, "user_name", "action", "event_time"))
 

@@ -29,6 +29,7 @@ CASES = {
     "login_count_histogram": (r.login_count_histogram, r.LOGIN_COUNT_HISTOGRAM_SQL),
     "action_counts_by_user": (r.action_counts_by_user, r.ACTION_COUNTS_BY_USER_SQL),
     "action_totals": (r.action_totals, r.ACTION_TOTALS_SQL),
+    "top_users_per_action": (r.top_users_per_action, r.TOP_USERS_PER_ACTION_SQL),
     "daily_login_counts": (r.daily_login_counts, r.DAILY_LOGIN_COUNTS_SQL),
     "hourly_action_counts": (r.hourly_action_counts, r.HOURLY_ACTION_COUNTS_SQL),
     "user_first_last_seen": (r.user_first_last_seen, r.USER_FIRST_LAST_SEEN_SQL),
@@ -89,7 +90,7 @@ def test_report_matches_sql(spark, sf001, name):
 ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "word_count_job",
        "secondary_sort_report_job", "sort_login_counts_asc_job", "user_sessions", "sum_by_key",
        "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
-       "top_values_per_key"]
+       "top_values_per_key", "top_users_per_action"]
 
 
 @pytest.mark.parametrize("name", ODD)
