@@ -282,6 +282,24 @@ KV_LINES_QUARANTINE_SQL = f"""WITH {KV_PARSED}
 SELECT src_file, byte_offset, line, reason FROM kv_typed WHERE reason IS NOT NULL"""
 
 
+def kv_batch_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per key/value input file: lines, valid and rejected lines, and the valid value range."""
+    parsed = kv.parse_kv_lines(read_table(spark, d, "kv_lines"), keep=("src_file",))
+    ok = F.col("reason").isNull()
+    return parsed.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(ok, F.lit(1))).alias("valid"),
+        F.count(F.when(~ok, F.lit(1))).alias("rejected"),
+        F.min("v").alias("min_v"), F.max("v").alias("max_v"),
+    )
+
+
+KV_BATCH_SUMMARY_SQL = f"""WITH {KV_PARSED}
+SELECT src_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, min(v) AS min_v, max(v) AS max_v
+FROM kv_typed GROUP BY src_file"""
+
+
 def sum_by_key(spark: SparkSession, d: str) -> DataFrame:
     return ct.sum_by_key(kv.kv_values(read_table(spark, d, "kv_lines"), on_malformed="skip"))
 

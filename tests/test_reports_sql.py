@@ -40,6 +40,7 @@ CASES = {
     "scan_key_value_text": (r.scan_key_value_text, r.SCAN_KEY_VALUE_TEXT_SQL),
     "kv_lines_quarantine": (r.kv_lines_quarantine, r.KV_LINES_QUARANTINE_SQL),
     "sum_by_key": (r.sum_by_key, r.SUM_BY_KEY_SQL),
+    "kv_batch_summary": (r.kv_batch_summary, r.KV_BATCH_SUMMARY_SQL),
     "key_value_extremes": (r.key_value_extremes, r.KEY_VALUE_EXTREMES_SQL),
     "secondary_sort": (r.secondary_sort, r.SECONDARY_SORT_SQL),
     "parse_counts": (r.parse_counts, r.PARSE_COUNTS_SQL),
@@ -90,7 +91,7 @@ def test_report_matches_sql(spark, sf001, name):
 ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "word_count_job",
        "secondary_sort_report_job", "sort_login_counts_asc_job", "user_sessions", "sum_by_key",
        "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
-       "top_values_per_key", "top_users_per_action"]
+       "top_values_per_key", "top_users_per_action", "kv_batch_summary"]
 
 
 @pytest.mark.parametrize("name", ODD)
