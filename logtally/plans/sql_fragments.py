@@ -1,4 +1,4 @@
-"""Reusable DuckDB SQL pieces for the reference queries that test the reports.
+"""Reusable DuckDB SQL pieces for the statements that test the reports.
 
 Each report in ``logtally.plans`` may carry a reference SQL statement over
 the input tables, registered as views under their table names.  The pieces
