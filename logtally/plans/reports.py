@@ -45,7 +45,7 @@ def _login_counts(spark: SparkSession, d: str) -> DataFrame:
 def _write_read(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh work folder and read it back."""
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
