@@ -28,6 +28,7 @@ def _read(spark, path: str, fmt: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run one job and return the exit status (0 ok, 1 failed)."""
     p = argparse.ArgumentParser(prog="logtally", description=__doc__)
     p.add_argument("job", choices=JOBS)
     p.add_argument("--input", required=True)

@@ -117,6 +117,7 @@ def split_first_tab(line: Column | str) -> tuple[Column, Column]:
 
 
 def has_tab(line: Column | str) -> Column:
+    """True when ``line`` contains a tab."""
     return F.instr(_col(line), "\t") > 0
 
 

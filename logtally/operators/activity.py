@@ -15,10 +15,12 @@ from logtally.functions.timeparse import seconds_between, utc_day, utc_floor
 
 
 def action_counts_by_user(records: DataFrame) -> DataFrame:
+    """Records per (user_name, action)."""
     return records.groupBy("user_name", "action").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def action_totals(records: DataFrame) -> DataFrame:
+    """Per action: records and distinct users."""
     return records.groupBy("action").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("user_name").alias("users")
     )
@@ -32,11 +34,13 @@ def timed(records: DataFrame) -> DataFrame:
 
 
 def daily_action_counts(records: DataFrame, action: str = "login") -> DataFrame:
+    """Records of ``action`` per (UTC event day, user); untimed records are left out."""
     rows = timed(records).filter(F.col("action") == F.lit(action))
     return rows.groupBy("event_day", "user_name").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def hourly_action_counts(records: DataFrame) -> DataFrame:
+    """Records per (UTC hour start, action); untimed records are left out."""
     rows = records.filter(F.col("event_time").isNotNull())
     return rows.groupBy(utc_floor("event_time", 3600).alias("hour_start"), "action").agg(
         F.count(F.lit(1)).alias("cnt")
@@ -44,6 +48,7 @@ def hourly_action_counts(records: DataFrame) -> DataFrame:
 
 
 def user_first_last_seen(records: DataFrame) -> DataFrame:
+    """Per user: records, first and last event time, distinct UTC days."""
     return records.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("event_time").alias("first_seen"),
@@ -53,18 +58,21 @@ def user_first_last_seen(records: DataFrame) -> DataFrame:
 
 
 def distinct_users_per_day(records: DataFrame) -> DataFrame:
+    """Per UTC event day: distinct users and records."""
     return timed(records).groupBy("event_day").agg(
         F.countDistinct("user_name").alias("users"), F.count(F.lit(1)).alias("records")
     )
 
 
 def users_per_ip(records: DataFrame) -> DataFrame:
+    """Per ip (exact string, nulls left out): records and distinct users."""
     return records.filter(F.col("ip").isNotNull()).groupBy("ip").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("user_name").alias("users")
     )
 
 
 def late_arrival_summary(records: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
+    """Per UTC event day: records, late records and the largest lateness in seconds."""
     rows = timed(records).withColumn("_late", seconds_between("arrived_at", "event_time"))
     return rows.groupBy("event_day").agg(
         F.count(F.lit(1)).alias("records"),

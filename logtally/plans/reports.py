@@ -158,6 +158,7 @@ SELECT cnt, count(*) AS users FROM login_counts GROUP BY cnt"""
 # --- access log: record reports -------------------------------------------------------------
 
 def action_counts_by_user(spark: SparkSession, d: str) -> DataFrame:
+    """Records per (user, action) over the typed, deduplicated access records."""
     return act.action_counts_by_user(_records(spark, d, "user_name", "action"))
 
 
@@ -166,6 +167,7 @@ SELECT user_name, action, count(*) AS cnt FROM records GROUP BY user_name, actio
 
 
 def action_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Per action: records and distinct users."""
     return act.action_totals(_records(spark, d, "user_name", "action"))
 
 
@@ -188,6 +190,7 @@ WHERE pos <= 10"""
 
 
 def daily_login_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Login records per user per UTC event day (records with an event time)."""
     return act.daily_action_counts(_records(spark, d, "user_name", "action", "event_time"))
 
 
@@ -197,6 +200,7 @@ WHERE action = 'login' AND event_time IS NOT NULL GROUP BY 1, 2"""
 
 
 def hourly_action_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Records per UTC event hour and action."""
     return act.hourly_action_counts(_records(spark, d, "action", "event_time"))
 
 
@@ -206,6 +210,7 @@ WHERE event_time IS NOT NULL GROUP BY 1, 2"""
 
 
 def user_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
+    """Per user: records, first and last event time and distinct active days."""
     return act.user_first_last_seen(_records(spark, d, "user_name", "event_time"))
 
 
@@ -216,6 +221,7 @@ FROM records GROUP BY user_name"""
 
 
 def distinct_users_per_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC event day: distinct active users and records."""
     return act.distinct_users_per_day(_records(spark, d, "user_name", "event_time"))
 
 
@@ -225,6 +231,7 @@ FROM records WHERE event_time IS NOT NULL GROUP BY 1"""
 
 
 def users_per_ip(spark: SparkSession, d: str) -> DataFrame:
+    """Per client address: records and distinct users."""
     return act.users_per_ip(_records(spark, d, "user_name", "ip"))
 
 
@@ -234,6 +241,7 @@ WHERE ip IS NOT NULL GROUP BY ip"""
 
 
 def late_arrival_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC event day: records, records over an hour late and the worst lateness."""
     return act.late_arrival_summary(_records(spark, d, "event_time", "arrived_at"))
 
 
@@ -246,6 +254,7 @@ SELECT event_day, count(*) AS records, count(*) FILTER (WHERE late > 3600) AS la
 
 
 def user_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Per-user sessions split at more than 30 minutes of inactivity."""
     lines = _access(spark, d)
     usable = al.parse_access_lines(lines.filter(al.quarantine_reason(F.col("line")).isNull()))
     return act.user_sessions(usable.select("line_id", "user_name", "action", "event_time"),
@@ -275,6 +284,7 @@ SCAN_KEY_VALUE_TEXT_SQL = f"""WITH {KV_PARSED} SELECT k, v_text AS v FROM kv"""
 
 
 def kv_lines_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Key/value lines the sort jobs reject, with the reason, written to their own table."""
     return _write_read(kv.kv_quarantine(read_table(spark, d, "kv_lines")), spark, "kv_quarantine")
 
 
@@ -301,6 +311,7 @@ FROM kv_typed GROUP BY src_file"""
 
 
 def sum_by_key(spark: SparkSession, d: str) -> DataFrame:
+    """Per key of the valid key/value lines: rows and the exact decimal sum."""
     return ct.sum_by_key(kv.kv_values(read_table(spark, d, "kv_lines"), on_malformed="skip"))
 
 
@@ -310,6 +321,7 @@ FROM kv_typed WHERE reason IS NULL GROUP BY k"""
 
 
 def key_value_extremes(spark: SparkSession, d: str) -> DataFrame:
+    """Per key of the valid key/value lines: rows, smallest and largest value."""
     vals = kv.kv_values(read_table(spark, d, "kv_lines"), on_malformed="skip")
     return vals.groupBy("k").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("min_v"), F.max("v").alias("max_v")
@@ -352,6 +364,7 @@ SELECT k, v, rank_in_key FROM (
 
 
 def parse_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Valid user count lines typed as (user_name, cnt); rejected lines are quarantined."""
     lines = read_table(spark, d, "count_lines")
     _write_read(kv.count_lines_quarantine(lines), spark, "count_quarantine")
     return kv.parse_counts(lines, on_malformed="skip")
@@ -362,6 +375,7 @@ SELECT src_file, byte_offset, user_name, cnt FROM cl WHERE reason IS NULL"""
 
 
 def count_lines_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """User count lines that cannot be typed, with the reason, in their own table."""
     return _write_read(kv.count_lines_quarantine(read_table(spark, d, "count_lines")),
                        spark, "count_quarantine")
 
@@ -406,6 +420,7 @@ def _corpus(spark: SparkSession, d: str, distinct: bool) -> DataFrame:
 
 
 def explode_tokens(spark: SparkSession, d: str) -> DataFrame:
+    """One row per token of every corpus line, with file, line number and position."""
     return cp.explode_tokens(_corpus(spark, d, False)).withColumn("idx", F.col("idx").cast("int"))
 
 
@@ -415,6 +430,7 @@ FROM (SELECT *, {split_sql('line')} AS f FROM corpus), range(1, len(f) + 1) AS r
 
 
 def word_count_top_k(spark: SparkSession, d: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent non-empty tokens of the corpus, ties by token."""
     counts = cp.word_count(_corpus(spark, d, False), keep_empty=False)
     return od.top_k(counts, k, [F.col("cnt").desc(), F.col("word").asc()]).select("word", "cnt", "pos")
 
@@ -426,6 +442,7 @@ FROM wc ORDER BY cnt DESC, word LIMIT 100"""
 
 
 def word_count_per_file(spark: SparkSession, d: str) -> DataFrame:
+    """Token counts per corpus file over distinct lines."""
     return cp.word_count_per_file(_corpus(spark, d, True))
 
 
@@ -435,6 +452,7 @@ FROM (SELECT file_name, unnest({tokens_sql('line')}) AS w FROM corpus) GROUP BY
 
 
 def document_frequency(spark: SparkSession, d: str) -> DataFrame:
+    """For each token, the number of corpus files it occurs in."""
     return cp.document_frequency(_corpus(spark, d, True))
 
 
@@ -444,6 +462,7 @@ FROM (SELECT file_name, unnest({tokens_sql('line')}) AS w FROM corpus) GROUP BY
 
 
 def inverted_index(spark: SparkSession, d: str) -> DataFrame:
+    """For each token and file: occurrences and the ascending line numbers."""
     return cp.inverted_index(_corpus(spark, d, True))
 
 
@@ -453,6 +472,7 @@ FROM (SELECT file_name, line_no, unnest({tokens_sql('line')}) AS w FROM corpus)
 
 
 def bigram_count(spark: SparkSession, d: str) -> DataFrame:
+    """Counts of adjacent non-empty token pairs within lines."""
     return cp.bigram_count(_corpus(spark, d, True))
 
 
@@ -463,6 +483,7 @@ FROM t, range(1, len(t)) AS r(i) GROUP BY 1, 2"""
 
 
 def repeated_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Non-blank line texts that occur in at least two corpus files."""
     lines = cp.corpus_lines(read_table(spark, d, "text_lines"), distinct=True, strip_bom=False)
     return cp.repeated_lines(lines)
 
@@ -473,6 +494,7 @@ WHERE NOT regexp_full_match(line, '[ \t\n\v\f\r]*') GROUP BY line HAVING count(D
 
 
 def text_file_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per corpus file: lines, blank lines, tokens, characters and longest line."""
     lines = cp.corpus_lines(read_table(spark, d, "text_lines"), distinct=True, strip_bom=False)
     return cp.text_file_stats(lines)
 
@@ -486,6 +508,7 @@ FROM corpus GROUP BY file_name"""
 
 
 def normalized_word_count(spark: SparkSession, d: str) -> DataFrame:
+    """Word counts after NFC, lower-casing and punctuation stripping."""
     return cp.normalized_word_count(_corpus(spark, d, True))
 
 
@@ -515,6 +538,7 @@ SELECT w AS word, count(*) AS cnt FROM (SELECT unnest({split_sql('line')}) AS w
 
 
 def distinct_users_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct user name of the access log, written one per line."""
     out = work_path(spark, "distinct_users")
     return jobs.distinct_users_job(_access(spark, d), out, on_malformed="skip",
                                    quarantine=out + "_quarantine", inputs=[d])
@@ -525,6 +549,7 @@ FROM (SELECT {split_sql('line')} AS f FROM access_lines) WHERE len(f) >= 1"""
 
 
 def login_counts_job(spark: SparkSession, d: str) -> DataFrame:
+    """Login lines per user stored as (32-bit count, user) SequenceFile pairs."""
     out = work_path(spark, "login_counts")
     return jobs.login_counts_job(_access(spark, d), out, on_malformed="skip",
                                  quarantine=out + "_quarantine", inputs=[d])
@@ -545,6 +570,7 @@ SELECT user_name, cnt, row_number() OVER (ORDER BY cnt DESC, user_name) AS pos F
 
 
 def login_leaderboard_asc_job(spark: SparkSession, d: str) -> DataFrame:
+    """Users ordered by login count ascending, written as ordered text."""
     return jobs.login_leaderboard_job(_access(spark, d), work_path(spark, "login_leaderboard_asc"),
                                       ascending=True, on_malformed="skip", inputs=[d])
 
@@ -554,6 +580,7 @@ SELECT user_name, cnt, row_number() OVER (ORDER BY cnt, user_name) AS pos FROM l
 
 
 def sort_login_counts_asc_job(spark: SparkSession, d: str) -> DataFrame:
+    """User count lines sorted by count ascending, written as ordered text."""
     out = work_path(spark, "sort_counts_asc")
     return jobs.sort_login_counts_asc_job(read_table(spark, d, "count_lines"), out,
                                           on_malformed="skip", quarantine=out + "_quarantine",
@@ -565,11 +592,13 @@ SELECT user_name, cnt, row_number() OVER (ORDER BY cnt, user_name) AS pos FROM c
 
 
 def total_sort_desc_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored (count, user) pairs in two range-partitioned files, count descending."""
     return jobs.total_sort_desc_job(read_table(spark, d, "count_records"),
                                     work_path(spark, "total_sort_desc"), inputs=[d])
 
 
 def secondary_sort_report_job(spark: SparkSession, d: str) -> DataFrame:
+    """Key/value lines grouped by key, values ascending, a trailer after each key."""
     out = work_path(spark, "secondary_sort_report")
     return jobs.secondary_sort_report_job(read_table(spark, d, "kv_lines"), out,
                                           on_malformed="skip", quarantine=out + "_quarantine",
