@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 # The six ASCII whitespace characters: space, tab, LF, VT, FF, CR.
 WS_CLASS = r"[ \t\n\x0B\f\r]"
-TRAILING_WS = WS_CLASS + r"+\z"
+# The trailing run of whitespace; the lookbehind lets only the start of a run
+# begin a match, so a long run of interior blanks is scanned once, not once per blank.
+TRAILING_WS = r"(?<!" + WS_CLASS + ")" + WS_CLASS + r"++\z"
 ALL_WS = r"\A" + WS_CLASS + r"+\z"
 
 # Lines with no field (whitespace only) and with at most one field; possessive
