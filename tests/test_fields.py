@@ -62,3 +62,16 @@ def test_parse_long(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: r.n for r in df.select("v", parse_long("v").alias("n")).collect()}
     assert got == cases
+
+
+def test_long_blank_runs_split_in_linear_time(spark):
+    import time
+
+    # Made-up lines with very long runs of blanks inside and at the end.
+    lines = ["a" + " " * 200_000 + "b", " " * 100_000, "x" + "\t" * 50_000]
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    start = time.time()
+    got = [list(r.f) for r in df.select(split_ws("line").alias("f")).collect()]
+    assert time.time() - start < 60
+    assert [len(f) for f in got] == [200_001, 0, 1]
+    assert got[0][0] == "a" and got[0][-1] == "b" and got[2] == ["x"]
