@@ -156,3 +156,35 @@ def test_shared_ip_groups_sizes(spark, sf001):
     for x in rows:
         assert x.group_size == size[x.group_id]
         assert x.group_id.encode() <= x.user_name.encode()
+
+
+def test_shared_ip_groups_equal_union_find(spark, sf001):
+    recs = r.parse_access_log(spark, sf001).filter("ip is not null").select("user_name", "ip").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+    first_user_of_ip = {}
+    for row in recs:
+        find(row.user_name)
+        other = first_user_of_ip.setdefault(row.ip, row.user_name)
+        a, b = find(row.user_name), find(other)
+        if a != b:
+            lo, hi = sorted([a, b], key=lambda s: s.encode())
+            parent[hi] = lo
+    members = defaultdict(list)
+    for u in parent:
+        members[find(u)].append(u)
+    want = {}
+    for group in members.values():
+        gid = min(group, key=lambda s: s.encode())
+        for u in group:
+            want[u] = (gid, len(group))
+    got = {x.user_name: (x.group_id, x.group_size) for x in an.shared_ip_user_groups(spark, sf001).collect()}
+    assert got == want
