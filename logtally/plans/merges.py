@@ -27,6 +27,25 @@ from logtally.operators import corpus as cp
 from logtally.sources.paths import exists
 
 TABLE_COLUMNS = ("line_id", "user_name", "action", "ip", "event_time", "arrived_at", "event_day")
+TABLE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("event_day", T.DateType()),
+])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def read_records_table(spark: SparkSession, table: str) -> DataFrame:
+    """The day-partitioned records table, read with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table)
 
 
 def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
@@ -48,14 +67,15 @@ def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None =
         touched = F.col("event_day").isin(known) if known else F.lit(False)
         if len(known) < len(days):
             touched = touched | F.col("event_day").isNull()
-        have = spark.read.parquet(table).filter(touched).select("event_day", "line_id")
+        have = read_records_table(spark, table).filter(touched).select("event_day", "line_id")
         cond = (recs["line_id"] == have["line_id"]) & recs["event_day"].eqNullSafe(have["event_day"])
         recs = recs.join(have, cond, "left_anti")
     recs.write.mode("append").partitionBy("event_day").parquet(table)
     if quarantine:
         bad = al.access_quarantine(lines)
         if exists(spark, quarantine):
-            bad = bad.join(spark.read.parquet(quarantine).select("line_id"), "line_id", "left_anti")
+            known_bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select("line_id")
+            bad = bad.join(known_bad, "line_id", "left_anti")
         bad.write.mode("append").parquet(quarantine)
 
 

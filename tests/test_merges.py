@@ -55,3 +55,14 @@ def test_login_totals_resume_from_last_merged_day(spark, sf001, scratch):
     want = r.upsert_login_totals(spark, sf001)
     assert rows(final) == rows(want)
     assert mg.VersionedTable(spark, path + "/totals").head()[0] == len(days)
+
+
+def test_ingest_starts_from_an_empty_batch(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "access_lines")
+    table, bad = scratch + "/access", scratch + "/bad"
+    mg.ingest_access_records(lines.limit(0), table, bad)
+    mg.ingest_access_records(lines, table, bad)
+    got = mg.read_records_table(spark, table).select(
+        "line_id", "user_name", "action", "ip", "event_time", "arrived_at")
+    assert rows(got) == rows(r.parse_access_log(spark, sf001))
+    assert spark.read.parquet(bad).count() == r.access_log_quarantine(spark, sf001).count()
