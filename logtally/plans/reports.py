@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.fields import non_empty_tokens
 from logtally.operators import access_log as al
 from logtally.operators import activity as act
 from logtally.operators import corpus as cp
@@ -273,6 +274,28 @@ SELECT user_name, min(event_time) AS session_start, max(event_time) AS session_e
 FROM s GROUP BY user_name, sid"""
 
 
+def session_length_histogram(spark: SparkSession, d: str) -> DataFrame:
+    """Sessions and their records per session length in whole minutes."""
+    sessions = user_sessions(spark, d)
+    minutes = F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / 60_000_000)
+    return sessions.groupBy(minutes.cast("bigint").alias("minutes")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("records").cast("bigint").alias("records")
+    )
+
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""WITH {PARSED_ACCESS},
+t AS (SELECT user_name, action, event_time,
+             lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time) AS prev
+      FROM records WHERE event_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_name ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM t),
+sess AS (SELECT min(event_time) AS s0, max(event_time) AS s1, count(*) AS n FROM s GROUP BY user_name, sid)
+SELECT CAST(floor((epoch_us(s1) - epoch_us(s0)) / 60000000) AS BIGINT) AS minutes,
+       count(*) AS sessions, CAST(sum(n) AS BIGINT) AS records
+FROM sess GROUP BY 1"""
+
+
 # --- key/value and count lines -----------------------------------------------------------
 
 def scan_key_value_text(spark: SparkSession, d: str) -> DataFrame:
@@ -451,6 +474,19 @@ SELECT file_name, w AS word, count(*) AS cnt
 FROM (SELECT file_name, unnest({tokens_sql('line')}) AS w FROM corpus) GROUP BY 1, 2"""
 
 
+def word_count_by_topic(spark: SparkSession, d: str) -> DataFrame:
+    """Token counts per corpus topic (the ``corpus/<topic>/`` part of the file name)."""
+    lines = _corpus(spark, d, True)
+    topic = F.regexp_extract("file_name", r"\Acorpus/([^/]+)/", 1)
+    toks = lines.select(topic.alias("topic"), F.explode(non_empty_tokens("line")).alias("word"))
+    return toks.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+WORD_COUNT_BY_TOPIC_SQL = f"""WITH {CORPUS_DISTINCT}
+SELECT regexp_extract(file_name, '^corpus/([^/]+)/', 1) AS topic, w AS word, count(*) AS cnt
+FROM (SELECT file_name, unnest({tokens_sql('line')}) AS w FROM corpus) GROUP BY 1, 2"""
+
+
 def document_frequency(spark: SparkSession, d: str) -> DataFrame:
     """For each token, the number of corpus files it occurs in."""
     return cp.document_frequency(_corpus(spark, d, True))

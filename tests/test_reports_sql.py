@@ -37,6 +37,7 @@ CASES = {
     "users_per_ip": (r.users_per_ip, r.USERS_PER_IP_SQL),
     "late_arrival_summary": (r.late_arrival_summary, r.LATE_ARRIVAL_SUMMARY_SQL),
     "user_sessions": (r.user_sessions, r.USER_SESSIONS_SQL),
+    "session_length_histogram": (r.session_length_histogram, r.SESSION_LENGTH_HISTOGRAM_SQL),
     "scan_key_value_text": (r.scan_key_value_text, r.SCAN_KEY_VALUE_TEXT_SQL),
     "kv_lines_quarantine": (r.kv_lines_quarantine, r.KV_LINES_QUARANTINE_SQL),
     "sum_by_key": (r.sum_by_key, r.SUM_BY_KEY_SQL),
@@ -51,6 +52,7 @@ CASES = {
     "word_count_top_k": (r.word_count_top_k, r.WORD_COUNT_TOP_K_SQL),
     "word_count_per_file": (r.word_count_per_file, r.WORD_COUNT_PER_FILE_SQL),
     "document_frequency": (r.document_frequency, r.DOCUMENT_FREQUENCY_SQL),
+    "word_count_by_topic": (r.word_count_by_topic, r.WORD_COUNT_BY_TOPIC_SQL),
     "inverted_index": (r.inverted_index, r.INVERTED_INDEX_SQL),
     "bigram_count": (r.bigram_count, r.BIGRAM_COUNT_SQL),
     "repeated_lines": (r.repeated_lines, r.REPEATED_LINES_SQL),
@@ -91,7 +93,8 @@ def test_report_matches_sql(spark, sf001, name):
 ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "word_count_job",
        "secondary_sort_report_job", "sort_login_counts_asc_job", "user_sessions", "sum_by_key",
        "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
-       "top_values_per_key", "top_users_per_action", "kv_batch_summary"]
+       "top_values_per_key", "top_users_per_action", "kv_batch_summary",
+       "session_length_histogram", "word_count_by_topic"]
 
 
 @pytest.mark.parametrize("name", ODD)
