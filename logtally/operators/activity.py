@@ -147,3 +147,29 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600,
         F.sum("n").cast("long").alias("records"),
         F.countDistinct("action").alias("actions"),
     ).drop("session")
+
+
+def login_day_streaks(records: DataFrame, action: str = "login") -> DataFrame:
+    """Per user: the longest run of consecutive UTC days with an ``action`` record.
+
+    Gaps and islands: over a user's distinct days in order, ``day - row_number``
+    is constant within a run.  The window sees one row per (user, day), so its
+    size is bounded by the days in the data, not by a user's record count.
+    Ties between equally long runs go to the earliest.  Returns ``user_name,
+    longest_streak, streak_start, streak_end, login_days``.
+    """
+    days = timed(records).filter(F.col("action") == F.lit(action)) \
+        .select("user_name", "event_day").distinct()
+    w = Window.partitionBy("user_name").orderBy("event_day")
+    islands = days.withColumn("_grp", F.date_sub("event_day", F.row_number().over(w)))
+    runs = islands.groupBy("user_name", "_grp").agg(
+        F.min("event_day").alias("s0"), F.max("event_day").alias("s1"), F.count(F.lit(1)).alias("n")
+    )
+    rank = F.struct(F.col("n"), (-F.unix_date("s0")).alias("early"))
+    best = runs.groupBy("user_name").agg(
+        F.max_by(F.struct("n", "s0", "s1"), rank).alias("b"), F.sum("n").alias("days")
+    )
+    return best.select(
+        "user_name", F.col("b.n").alias("longest_streak"), F.col("b.s0").alias("streak_start"),
+        F.col("b.s1").alias("streak_end"), F.col("days").cast("bigint").alias("login_days"),
+    )

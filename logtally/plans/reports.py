@@ -200,6 +200,23 @@ SELECT CAST(event_time AS DATE) AS event_day, user_name, count(*) AS cnt FROM re
 WHERE action = 'login' AND event_time IS NOT NULL GROUP BY 1, 2"""
 
 
+def login_day_streaks(spark: SparkSession, d: str) -> DataFrame:
+    """Per user with logins: the longest run of consecutive UTC login days."""
+    return act.login_day_streaks(_records(spark, d, "user_name", "action", "event_time"))
+
+
+LOGIN_DAY_STREAKS_SQL = f"""WITH {PARSED_ACCESS},
+days AS (SELECT DISTINCT user_name, CAST(event_time AS DATE) AS day FROM records
+         WHERE action = 'login' AND event_time IS NOT NULL),
+g AS (SELECT user_name, day,
+             day - CAST(row_number() OVER (PARTITION BY user_name ORDER BY day) AS INTEGER) AS grp FROM days),
+runs AS (SELECT user_name, min(day) AS s0, max(day) AS s1, count(*) AS n FROM g GROUP BY user_name, grp),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY n DESC, s0) AS rk,
+                  sum(n) OVER (PARTITION BY user_name) AS total FROM runs)
+SELECT user_name, n AS longest_streak, s0 AS streak_start, s1 AS streak_end,
+       CAST(total AS BIGINT) AS login_days FROM ranked WHERE rk = 1"""
+
+
 def hourly_action_counts(spark: SparkSession, d: str) -> DataFrame:
     """Records per UTC event hour and action."""
     return act.hourly_action_counts(_records(spark, d, "action", "event_time"))
