@@ -173,3 +173,19 @@ def login_day_streaks(records: DataFrame, action: str = "login") -> DataFrame:
         "user_name", F.col("b.n").alias("longest_streak"), F.col("b.s0").alias("streak_start"),
         F.col("b.s1").alias("streak_end"), F.col("days").cast("bigint").alias("login_days"),
     )
+
+
+def daily_new_user_cohorts(records: DataFrame) -> DataFrame:
+    """Users by the UTC day of their first timed record, and how many are active each day after.
+
+    Works on distinct (user, day) pairs, so a user contributes one row per
+    active day however many records it has; the first day is a grouped
+    minimum joined back on the user.  Returns ``cohort_day, active_day, users``.
+    """
+    active = timed(records).select("user_name", "event_day").distinct()
+    first = active.groupBy("user_name").agg(F.min("event_day").alias("cohort_day"))
+    return (
+        active.join(first, "user_name")
+        .groupBy("cohort_day", F.col("event_day").alias("active_day"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )

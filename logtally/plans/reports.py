@@ -217,6 +217,18 @@ SELECT user_name, n AS longest_streak, s0 AS streak_start, s1 AS streak_end,
        CAST(total AS BIGINT) AS login_days FROM ranked WHERE rk = 1"""
 
 
+def daily_new_user_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    """Users by their first UTC event day, and how many of each cohort are active each later day."""
+    return act.daily_new_user_cohorts(_records(spark, d, "user_name", "event_time"))
+
+
+DAILY_NEW_USER_COHORTS_SQL = f"""WITH {PARSED_ACCESS},
+active AS (SELECT DISTINCT user_name, CAST(event_time AS DATE) AS day FROM records WHERE event_time IS NOT NULL),
+first AS (SELECT user_name, min(day) AS cohort_day FROM active GROUP BY user_name)
+SELECT cohort_day, day AS active_day, count(*) AS users
+FROM active JOIN first USING (user_name) GROUP BY cohort_day, day"""
+
+
 def hourly_action_counts(spark: SparkSession, d: str) -> DataFrame:
     """Records per UTC event hour and action."""
     return act.hourly_action_counts(_records(spark, d, "action", "event_time"))

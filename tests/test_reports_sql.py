@@ -32,6 +32,7 @@ CASES = {
     "top_users_per_action": (r.top_users_per_action, r.TOP_USERS_PER_ACTION_SQL),
     "daily_login_counts": (r.daily_login_counts, r.DAILY_LOGIN_COUNTS_SQL),
     "login_day_streaks": (r.login_day_streaks, r.LOGIN_DAY_STREAKS_SQL),
+    "daily_new_user_cohorts": (r.daily_new_user_cohorts, r.DAILY_NEW_USER_COHORTS_SQL),
     "hourly_action_counts": (r.hourly_action_counts, r.HOURLY_ACTION_COUNTS_SQL),
     "user_first_last_seen": (r.user_first_last_seen, r.USER_FIRST_LAST_SEEN_SQL),
     "distinct_users_per_day": (r.distinct_users_per_day, r.DISTINCT_USERS_PER_DAY_SQL),
@@ -95,7 +96,8 @@ ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "wo
        "secondary_sort_report_job", "sort_login_counts_asc_job", "user_sessions", "sum_by_key",
        "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
        "top_values_per_key", "top_users_per_action", "kv_batch_summary",
-       "session_length_histogram", "word_count_by_topic", "login_day_streaks"]
+       "session_length_histogram", "word_count_by_topic", "login_day_streaks",
+       "daily_new_user_cohorts"]
 
 
 @pytest.mark.parametrize("name", ODD)
