@@ -325,6 +325,30 @@ SELECT CAST(floor((epoch_us(s1) - epoch_us(s0)) / 60000000) AS BIGINT) AS minute
 FROM sess GROUP BY 1"""
 
 
+def hourly_user_concurrency(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC hour: distinct users with a session open at some point in that hour."""
+    sessions = user_sessions(spark, d)
+    first = F.floor(F.unix_seconds("session_start") / 3600)
+    last = F.floor(F.unix_seconds("session_end") / 3600)
+    hours = sessions.select("user_name", F.explode(F.sequence(first, last)).alias("_h"))
+    return hours.groupBy(F.timestamp_seconds(F.col("_h") * 3600).alias("hour_start")).agg(
+        F.countDistinct("user_name").alias("users")
+    )
+
+
+HOURLY_USER_CONCURRENCY_SQL = f"""WITH {PARSED_ACCESS},
+t AS (SELECT user_name, event_time,
+             lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time) AS prev
+      FROM records WHERE event_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_name ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM t),
+sess AS (SELECT user_name, min(event_time) AS s0, max(event_time) AS s1 FROM s GROUP BY user_name, sid),
+h AS (SELECT user_name, unnest(generate_series(date_trunc('hour', s0), date_trunc('hour', s1), INTERVAL 1 HOUR)) AS hour_start
+      FROM sess)
+SELECT hour_start, count(DISTINCT user_name) AS users FROM h GROUP BY hour_start"""
+
+
 # --- key/value and count lines -----------------------------------------------------------
 
 def scan_key_value_text(spark: SparkSession, d: str) -> DataFrame:

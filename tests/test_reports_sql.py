@@ -40,6 +40,7 @@ CASES = {
     "late_arrival_summary": (r.late_arrival_summary, r.LATE_ARRIVAL_SUMMARY_SQL),
     "user_sessions": (r.user_sessions, r.USER_SESSIONS_SQL),
     "session_length_histogram": (r.session_length_histogram, r.SESSION_LENGTH_HISTOGRAM_SQL),
+    "hourly_user_concurrency": (r.hourly_user_concurrency, r.HOURLY_USER_CONCURRENCY_SQL),
     "scan_key_value_text": (r.scan_key_value_text, r.SCAN_KEY_VALUE_TEXT_SQL),
     "kv_lines_quarantine": (r.kv_lines_quarantine, r.KV_LINES_QUARANTINE_SQL),
     "sum_by_key": (r.sum_by_key, r.SUM_BY_KEY_SQL),
@@ -97,7 +98,7 @@ ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "wo
        "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
        "top_values_per_key", "top_users_per_action", "kv_batch_summary",
        "session_length_histogram", "word_count_by_topic", "login_day_streaks",
-       "daily_new_user_cohorts"]
+       "daily_new_user_cohorts", "hourly_user_concurrency"]
 
 
 @pytest.mark.parametrize("name", ODD)
