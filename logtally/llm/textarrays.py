@@ -65,7 +65,10 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         first = last
 
 
-def _spans(texts: Texts, inside: np.ndarray) -> Spans:
+def spans(texts: Texts, inside: np.ndarray) -> Spans:
+    """Maximal runs of the bytes marked in ``inside``, cut where a text ends."""
+    if not len(inside):
+        return Spans(*(np.zeros(0, np.int64),) * 3)
     edge = np.zeros(len(inside) + 1, bool)
     edge[texts.offsets] = True
     before = np.concatenate(([False], inside[:-1]))
@@ -77,12 +80,12 @@ def _spans(texts: Texts, inside: np.ndarray) -> Spans:
 
 def words(texts: Texts) -> Spans:
     """Maximal runs of bytes other than ASCII white space."""
-    return _spans(texts, ~SPACES[texts.data]) if len(texts.data) else Spans(*(np.zeros(0, np.int64),) * 3)
+    return spans(texts, ~SPACES[texts.data])
 
 
 def lines(texts: Texts) -> Spans:
     """Non-empty stretches between line feeds."""
-    return _spans(texts, texts.data != 10) if len(texts.data) else Spans(*(np.zeros(0, np.int64),) * 3)
+    return spans(texts, texts.data != 10)
 
 
 @lru_cache(maxsize=4)
