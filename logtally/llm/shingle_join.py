@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +69,12 @@ def _lists(offsets: np.ndarray, keys: np.ndarray, keep: np.ndarray | None = None
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.view(np.int64)))
 
 
-def _sets_of(docs: DataFrame, id_column: str, size: int, counted_only: bool) -> DataFrame:
-    """``id_column, n_shingles, set_id, shingles``, the last for the counted share or for all."""
+def _sets_of(docs: DataFrame, size: int, counted_only: bool) -> DataFrame:
+    """``n_shingles, set_id, shingles`` in place of ``text``, the last for the counted share or for all."""
+    names = [c for c in docs.columns if c != "text"]
     schema = T.StructType(
         [
-            docs.schema[id_column],
+            *(docs.schema[c] for c in names),
             T.StructField("n_shingles", T.LongType()),
             T.StructField("set_id", T.LongType()),
             T.StructField("shingles", T.ArrayType(T.LongType(), False)),
@@ -82,18 +83,18 @@ def _sets_of(docs: DataFrame, id_column: str, size: int, counted_only: bool) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in ta.text_slices(batch.column(1)):
+            for texts in ta.text_slices(batch.column(len(names))):
                 offsets, keys = shingle_sets(texts, size)
                 keep = keys % np.uint64(COUNTED_SHARE) == 0 if counted_only else None
                 columns = [
-                    batch.column(0).slice(texts.first, len(texts)),
+                    *(column.slice(texts.first, len(texts)) for column in batch.columns[:-1]),
                     pa.array(np.diff(offsets)),
                     pa.array(_set_ids(offsets, keys)),
                     _lists(offsets, keys, keep),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.select(id_column, "text").mapInArrow(run, schema)
+    return docs.select(*names, "text").mapInArrow(run, schema)
 
 
 def _slot_counts(sets: DataFrame) -> np.ndarray:
@@ -236,18 +237,20 @@ def _with_groups(sets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
-    """Append ``n_shingles`` and ``component_id`` to each document.
+    """``doc_id, n_shingles, component_id, component, row_key`` for each document.
 
     Two documents link when ``100 * |A & B| >= percent * |A | B|`` for their sets of
     ``size``-word shingles; ``component_id`` is the smallest ``doc_id`` reachable by links.
     A null, empty or blank text has no shingles and links with nothing.  A document without
     a ``doc_id`` takes part like any other, and its component is null if all of its members
-    lack one.  Working tables go to ``folder``, a new one that all executors reach.
+    lack one.  ``component`` names the component also where several share a ``doc_id``, and is
+    null without shingles; ``row_key`` is the hash of ``doc_id`` and ``text``.  Working tables
+    go to ``folder``, a new one that all executors reach.
     """
     spark = docs.sparkSession
     folder = folder.rstrip("/")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    _sets_of(keyed, "doc_id", size, counted_only=True).write.parquet(f"{folder}/documents")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
+    _sets_of(keyed, size, counted_only=True).write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
     classes = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_doc"))
 
@@ -260,7 +263,7 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
         .select(F.col("set_id").alias("_wanted"), F.col("first_doc").alias("doc_id"))
     )
     texts = keyed.join(open_sets, keyed["doc_id"].eqNullSafe(open_sets["doc_id"])).select("_wanted", "text")
-    found = _sets_of(texts, "_wanted", size, counted_only=False).where("_wanted = set_id")
+    found = _sets_of(texts, size, counted_only=False).where("_wanted = set_id")
     found.select("set_id", "n_shingles", "shingles").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -268,10 +271,29 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     parts = _search(_with_groups(sets, met), percent)
     linked = connected_components(parts, "set_id", "part").join(classes, "set_id")
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("_smallest"))
-    linked = linked.join(smallest, "component").select("set_id", "_smallest")
+    linked = linked.join(smallest, "component").select("set_id", "component", "_smallest")
     ids = classes.join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("_smallest", "first_doc").alias("component_id")
+        "set_id",
+        F.coalesce("component", "set_id").alias("component"),
+        F.coalesce("_smallest", "first_doc").alias("component_id"),
     )
     return rows.drop("shingles").join(ids, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component", "row_key"
     )
+
+
+def row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def keep_one_of_each(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each linked component, that with the smallest ``doc_id``, all columns kept.
+
+    Repeated rows are one document.  Texts without words link with nothing and all stay.
+    """
+    linked = link_documents(docs, folder, size, percent)
+    first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_kept")
+    kept = linked.where("component is not null").groupBy("component").agg(first).select("_kept")
+    kept = kept.unionByName(linked.where("component is null").select(F.col("row_key").alias("_kept"))).distinct()
+    found = docs.withColumn("_row_key", row_key()).join(kept, F.col("_row_key") == F.col("_kept"), "left_semi")
+    return found.dropDuplicates(["_row_key"]).drop("_row_key")
