@@ -194,35 +194,40 @@ def _shared_blocks(placed: DataFrame) -> DataFrame:
     return nearest.mapInArrow(run, "_key long, _shared array<int>").where(F.size("_shared") > 0)
 
 
-def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
-    """Append ``text``, the main text of each page's ``html``: its blocks joined by line feeds.
+def _own_blocks(pages: DataFrame) -> DataFrame:
+    """``_blocks`` in place of ``html``: the blocks that aren't page furniture, each with its place if differencing may drop it."""
+    names = [c for c in pages.columns if c != "html"]
+    block = T.StructType([T.StructField("text", T.StringType()), T.StructField("place", T.IntegerType())])
+    schema = T.StructType([*(pages.schema[c] for c in names), T.StructField("_blocks", T.ArrayType(block))])
+    kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.int32())]))
 
-    A null or empty page has an empty text.  Pages with a null or odd URL are neighbours of
-    pages with the same host part, or of none.  Rows that repeat a page exactly count as one
-    page when pages are compared.  Working tables go to ``folder``, a new one that all
-    executors reach.
-    """
-    host = F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    keyed = pages.withColumns({"_key": F.xxhash64("url", "html"), "_host": host, "_path": path})
-    hashed = _block_hashes(keyed.where("_host != ''")).dropDuplicates(["_key"])
-    shared = _shared_blocks(_numbered(hashed, f"{folder.rstrip('/')}/blocks"))
-    joined = keyed.drop("_host", "_path", "text").join(shared, "_key", "left").drop("_key")
-    names = [c for c in joined.columns if c not in ("html", "_shared")]
-    schema = T.StructType([*(joined.schema[c] for c in names), T.StructField("html", T.StringType()), T.StructField("text", T.StringType())])
-
-    def main_text(page: str | None, common: list[int] | None) -> str:
-        gone = set(common or ())
-        blocks = page_blocks(page)
-        return "\n".join(t for i, (t, kind) in enumerate(blocks) if kind == ARTICLE or kind == OPEN and i not in gone)
+    def own(page: str | None) -> list[dict]:
+        found = enumerate(page_blocks(page))
+        return [{"text": text, "place": i if kind == OPEN else None} for i, (text, kind) in found if kind != DROPPED]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                html, common = (rows.column(rows.schema.get_field_index(c)) for c in ("html", "_shared"))
-                texts = [main_text(p, c) for p, c in zip(html.to_pylist(), common.to_pylist())]
-                columns = [rows.column(rows.schema.get_field_index(c)) for c in names]
-                yield pa.RecordBatch.from_arrays([*columns, html, pa.array(texts, pa.string())], schema.names)
+                blocks = pa.array([own(page) for page in rows.column(len(names)).to_pylist()], kind)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], blocks], schema.names)
+
+    return pages.select(*names, "html").mapInArrow(run, schema)
 
-    return joined.mapInArrow(run, schema)
+
+def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
+    """``text``, the main text of each page, in place of ``html``: its blocks joined by line feeds.
+
+    A null or empty page has an empty text.  Pages with a null or odd URL have no neighbours.
+    Rows that repeat a page exactly count as one page when pages are compared.  Working tables
+    go to ``folder``, a new one that all executors reach.
+    """
+    host = F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
+    keyed = pages.drop("text").withColumn("_key", F.xxhash64("url", "html"))
+    hashed = _block_hashes(keyed.withColumns({"_host": host, "_path": path}).where("_host != ''")).dropDuplicates(["_key"])
+    shared = _shared_blocks(_numbered(hashed, f"{folder.rstrip('/')}/blocks"))
+    stays = lambda block: block["place"].isNull() | ~F.coalesce(F.array_contains("_shared", block["place"]), F.lit(False))
+    kept = F.transform(F.filter("_blocks", stays), lambda block: block["text"])
+    joined = _own_blocks(keyed).join(shared, "_key", "left")
+    return joined.withColumn("text", F.array_join(kept, "\n")).drop("_key", "_blocks", "_shared")
