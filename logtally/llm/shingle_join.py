@@ -21,11 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtally.llm import textarrays as ta
+from logtally.llm.sums import summed
 from logtally.operators.graph import connected_components
 
 GROUP_ROWS = 2000
@@ -97,21 +99,17 @@ def _sets_of(docs: DataFrame, size: int, counted_only: bool) -> DataFrame:
     return docs.select(*names, "text").mapInArrow(run, schema)
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(20)) % np.uint64(FREQUENCY_SLOTS)
+
+
 def _slot_counts(sets: DataFrame) -> np.ndarray:
     """How many postings fall into each of ``FREQUENCY_SLOTS`` slots of the hash space, over all sets."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FREQUENCY_SLOTS, np.int64)
-        for batch in batches:
-            keys = batch.column(0).flatten().to_numpy().view(np.uint64)
-            counts += np.bincount((keys >> np.uint64(20)) % np.uint64(FREQUENCY_SLOTS), minlength=FREQUENCY_SLOTS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+    def fill(out: np.ndarray, lists: pa.ListArray) -> None:
+        out += np.bincount(_slots(lists.flatten().to_numpy().view(np.uint64)), minlength=FREQUENCY_SLOTS)
 
-    rows = sets.select("shingles").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(FREQUENCY_SLOTS, np.int64)
-    counts[rows["slot"].to_numpy(np.int64)] = rows["n"]
-    return counts
+    return summed(sets.select("shingles"), (FREQUENCY_SLOTS,), fill)
 
 
 def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
@@ -124,7 +122,7 @@ def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
             keys, offsets = keys[offsets[0] : offsets[-1]], offsets - offsets[0]
             sizes = np.diff(offsets).astype(np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((keys, counts[(keys >> np.uint64(20)) % np.uint64(FREQUENCY_SLOTS)], owner))
+            order = np.lexsort((keys, counts[_slots(keys)], owner))
             rank = np.arange(len(keys)) - np.repeat(offsets[:-1], sizes)
             length = sizes - -(-percent * sizes // 100) + 1
             first = rank < length[owner]
@@ -134,6 +132,31 @@ def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long")
 
 
+def _joined(pairs: DataFrame) -> DataFrame:
+    """``set_id, part``: what the shingles of one partition connect has one ``part``.
+
+    The parts connect the same sets as the shingles, with far fewer rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+        ids, sets = np.unique(np.concatenate([r[:, 0] for r in rows] or [np.zeros(0, np.int64)]), return_inverse=True)
+        shingles = np.unique(np.concatenate([r[:, 1] for r in rows] or [np.zeros(0, np.int64)]), return_inverse=True)[1]
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            lowest = np.full(len(shingles), len(ids))
+            np.minimum.at(lowest, shingles, label[sets])
+            np.minimum.at(label, sets, lowest[shingles])
+            label = label[label]
+        several = np.bincount(label, minlength=len(ids))[label] > 1
+        partition = np.uint64(TaskContext.get().partitionId() * int(ta.BASE) % 2**64)
+        parts = ta.mix(ids[label[several]].view(np.uint64) + partition)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(parts.view(np.int64))], ["set_id", "part"])
+
+    return pairs.repartition("shingle").mapInArrow(run, "set_id long, part long")
+
+
 class _Forest:
     def __init__(self, n: int):
         self.up = np.arange(n)
@@ -267,7 +290,7 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     found.select("set_id", "n_shingles", "shingles").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    met = connected_components(_prefixes(sets, _slot_counts(sets), percent), "set_id", "shingle")
+    met = connected_components(_joined(_prefixes(sets, _slot_counts(sets), percent)), "set_id", "part")
     parts = _search(_with_groups(sets, met), percent)
     linked = connected_components(parts, "set_id", "part").join(classes, "set_id")
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("_smallest"))
