@@ -30,8 +30,8 @@ from logtally.llm import textarrays as ta
 from logtally.llm.sums import summed
 from logtally.operators.graph import connected_components
 
-GROUP_ROWS = 2000
-FREQUENCY_SLOTS = 1 << 17
+GROUP_ROWS = 4000
+FREQUENCY_SLOTS = 1 << 20
 COUNTED_SHARE = 4
 SKIP_WEIGHT = 0.02
 
@@ -109,13 +109,15 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
     def fill(out: np.ndarray, lists: pa.ListArray) -> None:
         out += np.bincount(_slots(lists.flatten().to_numpy().view(np.uint64)), minlength=FREQUENCY_SLOTS)
 
-    return summed(sets.select("shingles"), (FREQUENCY_SLOTS,), fill)
+    return summed(sets.select("shingles"), (FREQUENCY_SLOTS,), fill, 16)
 
 
 def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """``set_id, shingle`` for the least frequent shingles, one of which any linked set shares."""
+    frequency = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = frequency.value
         for batch in batches:
             lists = batch.column(1)
             offsets, keys = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
