@@ -83,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         elif a.job == "login-counts":
             jobs.login_counts_job(src, a.output, a.action, mode, a.quarantine, inputs)
         elif a.job == "login-leaderboard":
-            jobs.login_leaderboard_job(src, a.output, a.action, a.ascending, mode, inputs)
+            jobs.login_leaderboard_job(src, a.output, a.action, a.ascending, mode, inputs, a.quarantine)
         elif a.job == "sort-counts-asc":
             jobs.sort_login_counts_asc_job(src, a.output, mode, a.quarantine, inputs)
         elif a.job == "total-sort-desc":

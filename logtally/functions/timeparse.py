@@ -15,7 +15,8 @@ from logtally.functions.fields import _col
 ISO_UTC = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 DATE_ONLY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_ONLY = r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-EPOCH_SECONDS = r"\A[0-9]{1,12}\z"
+EPOCH_SECONDS = r"\A[0-9]+\z"
+LAST_SECOND = 253_402_300_799  # 9999-12-31T23:59:59Z
 
 
 def event_time(f3: Column | str, f4: Column | str) -> Column:
@@ -26,12 +27,14 @@ def event_time(f3: Column | str, f4: Column | str) -> Column:
     The shape is checked with a regular expression; the value then goes
     through Spark's string-to-timestamp cast, which reads the explicit ``Z``
     as UTC (so the session time zone does not matter) and yields null for an
-    impossible date or time.
+    impossible date or time.  Epoch seconds may have leading zeros; beyond the
+    year 9999 they are null.
     """
     f3, f4 = _col(f3), _col(f4)
+    seconds = f3.try_cast("bigint")
     return (
         F.when(f3.rlike(ISO_UTC), f3.try_cast("timestamp"))
-        .when(f3.rlike(EPOCH_SECONDS), F.timestamp_seconds(f3.try_cast("bigint")))
+        .when(f3.rlike(EPOCH_SECONDS), F.timestamp_seconds(F.when(seconds <= LAST_SECOND, seconds)))
         .when(
             f3.rlike(DATE_ONLY) & f4.rlike(TIME_ONLY),
             F.concat(f3, F.lit("T"), f4, F.lit("Z")).try_cast("timestamp"),

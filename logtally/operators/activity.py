@@ -101,16 +101,16 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600,
 
     A plain window per user would put a hot user's whole history in one task.
     Instead records are cut into segments inside (user, time chunk) windows,
-    whose size is bounded by the chunk length, and summarized once per
+    which hold one row per distinct time and action, and summarized once per
     (segment, action); that summary is checkpointed, so the records are read
     and shuffled a single time.  Segments are then chained per user: a user has
     at most span/gap + span/chunk segments, a bound set by time, not by data
     volume.
 
     With ``copies_of`` naming an id column, ``records`` may still hold exact
-    copies: rows are hash-partitioned on (user, chunk) once, and both the
-    copy removal and the window reuse that partitioning, so the records are
-    shuffled a single time.
+    copies, which are dropped first.  Records of a user with the same time and
+    action are counted before the window, so an hour of whole-second times has
+    at most 3,600 rows per action however many records it holds.
     """
     gap_us = gap_s * 1_000_000
     ids = [copies_of] if copies_of else []
@@ -118,7 +118,8 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600,
         *ids, "user_name", "action", F.unix_micros("event_time").alias("t"),
     ).withColumn("chunk", F.floor(F.col("t") / (chunk_s * 1_000_000)))
     if copies_of:
-        rows = rows.repartition("user_name", "chunk").distinct().drop(copies_of)
+        rows = rows.distinct().drop(copies_of)
+    rows = rows.groupBy("user_name", "chunk", "t", "action").agg(F.count(F.lit(1)).alias("n"))
 
     w_chunk = Window.partitionBy("user_name", "chunk").orderBy("t")
     prev = F.lag("t").over(w_chunk)
@@ -126,7 +127,7 @@ def user_sessions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600,
                .withColumn("seg", F.sum("_brk").over(w_chunk.rowsBetween(Window.unboundedPreceding, 0)))
 
     seg_actions = rows.groupBy("user_name", "chunk", "seg", "action").agg(
-        F.min("t").alias("s_start"), F.max("t").alias("s_end"), F.count(F.lit(1)).alias("n")
+        F.min("t").alias("s_start"), F.max("t").alias("s_end"), F.sum("n").alias("n")
     ).checkpoint(eager=True)
 
     segs = seg_actions.groupBy("user_name", "chunk", "seg").agg(

@@ -17,6 +17,12 @@ def scan_key_value(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ())
     return df.select(*keep, k.alias("k"), v.alias("v"))
 
 
+def _with_place(df: DataFrame) -> DataFrame:
+    """``df`` with null ``src_file`` and ``byte_offset`` where a plain text scan has none."""
+    kinds = {"src_file": "string", "byte_offset": "bigint"}
+    return df.withColumns({c: F.lit(None).cast(t) for c, t in kinds.items() if c not in df.columns})
+
+
 def parse_kv_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``k``, ``v`` (64-bit integer or null) and ``reason`` (null when the row is valid)."""
     k, v_text = split_first_tab("line")
@@ -40,7 +46,7 @@ def kv_values(df: DataFrame, on_malformed: str = "skip", keep: tuple[str, ...] =
 def kv_quarantine(df: DataFrame) -> DataFrame:
     """Key/value lines the sort jobs reject, with ``reason`` 'no_tab' or 'bad_value'."""
     return (
-        parse_kv_lines(df, keep=("src_file", "byte_offset"))
+        parse_kv_lines(_with_place(df), keep=("src_file", "byte_offset"))
         .filter(F.col("reason").isNotNull())
         .select("src_file", "byte_offset", "line", "reason")
     )
@@ -75,7 +81,7 @@ def parse_counts(df: DataFrame, on_malformed: str = "fail",
 def count_lines_quarantine(df: DataFrame) -> DataFrame:
     """Count lines that cannot be typed, with ``reason`` 'too_few_fields' or 'bad_count'."""
     return (
-        parse_count_lines(df)
+        parse_count_lines(_with_place(df))
         .filter(F.col("reason").isNotNull())
         .select("src_file", "byte_offset", "line", "reason")
     )

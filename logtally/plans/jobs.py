@@ -36,7 +36,7 @@ def read_back_pairs(df_or_spark, path: str, first: str, second: str,
                     second_type: str = "bigint") -> DataFrame:
     """Read ``a TAB b`` lines written by a job, splitting at the last tab."""
     spark = getattr(df_or_spark, "sparkSession", df_or_spark)
-    pattern = r"\A(.*)\t([^\t]*)\z"
+    pattern = r"(?s)\A(.*)\t([^\t]*)\z"
     return spark.read.text(path).select(
         F.regexp_extract("value", pattern, 1).alias(first),
         F.regexp_extract("value", pattern, 2).cast(second_type).alias(second),
@@ -59,9 +59,10 @@ def word_count_job(lines: DataFrame, output: str, inputs: Iterable[str] = ()) ->
     """
     from logtally.operators.corpus import word_count
 
-    counts = word_count(lines.select("line"))
+    guard_output(lines.sparkSession, output, inputs, lines)
+    counts = word_count(lines.select("line")).checkpoint()
     sink_delimited_text(counts, output, ["word", "cnt"], inputs=inputs)
-    return read_back_pairs(lines, output, "word", "cnt")
+    return counts
 
 
 def distinct_users_job(lines: DataFrame, output: str, on_malformed: str = "fail",
@@ -75,9 +76,10 @@ def distinct_users_job(lines: DataFrame, output: str, on_malformed: str = "fail"
     if on_malformed == "skip":
         bad = lines.filter(~has_fields("line", 1)).select("line_id", "line")
         write_quarantine(bad, quarantine, inputs)
-    users = ct.distinct_users(al.user_names(lines, on_malformed=on_malformed))
+    guard_output(lines.sparkSession, output, inputs, lines)
+    users = ct.distinct_users(al.user_names(lines, on_malformed=on_malformed)).checkpoint()
     sink_delimited_text(users, output, ["user_name"], inputs=inputs)
-    return lines.sparkSession.read.text(output).select(F.col("value").alias("user_name"))
+    return users
 
 
 def login_counts_job(lines: DataFrame, output: str, action: str = "login",
@@ -86,7 +88,7 @@ def login_counts_job(lines: DataFrame, output: str, action: str = "login",
     """Count ``action`` lines per user and store (count, user) as a SequenceFile.
 
     The count is the 32-bit key and the user the text value; a count beyond 32
-    bits fails the job.  ``output`` must be a new folder.
+    bits fails the job.  An earlier output is replaced once the new one is complete.
     """
     lines = _lines_with_id(lines)
     if on_malformed == "skip":
@@ -111,7 +113,7 @@ def action_leaderboard(lines: DataFrame, action: str = "login", ascending: bool
 
 def login_leaderboard_job(lines: DataFrame, output: str, action: str = "login",
                           ascending: bool = False, on_malformed: str = "fail",
-                          inputs: Iterable[str] = ()) -> DataFrame:
+                          inputs: Iterable[str] = (), quarantine: str | None = None) -> DataFrame:
     """Raw access lines to users ranked by ``action`` count, as one plan.
 
     Count per user (partial + final aggregate), globally sort by count (range
@@ -119,6 +121,9 @@ def login_leaderboard_job(lines: DataFrame, output: str, action: str = "login",
     lines so the files read in name order give the ranking.  Returns
     ``user_name, cnt, pos``.
     """
+    if on_malformed == "skip":
+        bad = al.too_few_fields(_lines_with_id(lines)).select("line_id", "line")
+        write_quarantine(bad, quarantine, inputs)
     ranked = od.attach_positions(action_leaderboard(lines, action, ascending, on_malformed))
     sink_delimited_text(ranked, output, ["user_name", "cnt"], inputs=inputs)
     return ranked.select("user_name", "cnt", "pos")
@@ -127,10 +132,16 @@ def login_leaderboard_job(lines: DataFrame, output: str, action: str = "login",
 def sort_login_counts_asc_job(count_lines: DataFrame, output: str, on_malformed: str = "fail",
                               quarantine: str | None = None,
                               inputs: Iterable[str] = ()) -> DataFrame:
-    """Sort ``user count`` text lines by count ascending (ties by user), keeping every row."""
-    if on_malformed == "skip":
-        write_quarantine(kv.count_lines_quarantine(count_lines), quarantine, inputs)
-    parsed = kv.parse_counts(count_lines, on_malformed=on_malformed, keep=())
+    """Sort counts ascending (ties by user), keeping every row.
+
+    ``count_lines`` holds ``user count`` text lines or typed (count, user) pairs.
+    """
+    if "cnt" in count_lines.columns:
+        parsed = count_lines.select("user_name", F.col("cnt").cast("bigint").alias("cnt"))
+    else:
+        if on_malformed == "skip":
+            write_quarantine(kv.count_lines_quarantine(count_lines), quarantine, inputs)
+        parsed = kv.parse_counts(count_lines, on_malformed=on_malformed, keep=())
     ranked = od.attach_positions(od.sort_counts_asc(parsed))
     sink_delimited_text(ranked, output, ["user_name", "cnt"], inputs=inputs)
     return ranked.select("user_name", "cnt", "pos")

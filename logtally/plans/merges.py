@@ -70,7 +70,7 @@ def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None =
         have = read_records_table(spark, table).filter(touched).select("event_day", "line_id")
         cond = (recs["line_id"] == have["line_id"]) & recs["event_day"].eqNullSafe(have["event_day"])
         recs = recs.join(have, cond, "left_anti")
-    recs.write.mode("append").partitionBy("event_day").parquet(table)
+    recs.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table)
     if quarantine:
         bad = al.access_quarantine(lines)
         if exists(spark, quarantine):
@@ -122,7 +122,11 @@ class VersionedTable:
         return self.ledger().select("item").distinct()
 
     def commit(self, new_state: DataFrame, items: DataFrame) -> None:
-        """Write ``new_state`` as the next version, then record ``items`` as merged."""
+        """Write ``new_state`` as the next version, then record ``items`` as merged.
+
+        The items, one short row for each file or day of the batch, go into a single
+        ledger file, so that a stop leaves either all of them recorded or none.
+        """
         version, _ = self.head()
         state = f"state-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
         new_state.write.parquet(f"{self.path}/{state}")
@@ -130,7 +134,7 @@ class VersionedTable:
             F.col("item").cast("string"), F.lit(version + 1).cast("bigint").alias("version"),
             F.lit(state).alias("state"),
         )
-        rows.write.mode("append").parquet(f"{self.path}/ledger")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
         self._head = (version + 1, state)
 
 
@@ -150,7 +154,7 @@ def daily_login_table(records: DataFrame, path: str) -> DataFrame:
         .withColumn("event_day", utc_day("event_time"))
         .groupBy("event_day", "user_name").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    daily.write.partitionBy("event_day").parquet(path)
+    daily.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
     return records.sparkSession.read.parquet(path)
 
 

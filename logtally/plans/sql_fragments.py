@@ -38,8 +38,9 @@ parsed AS (
          CASE
            WHEN regexp_full_match(f[4], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
              THEN try_strptime(f[4], '%Y-%m-%dT%H:%M:%SZ')
-           WHEN regexp_full_match(f[4], '[0-9]{{1,12}}')
-             THEN make_timestamp(CAST(f[4] AS BIGINT) * 1000000)
+           WHEN regexp_full_match(f[4], '[0-9]+')
+             THEN CASE WHEN TRY_CAST(f[4] AS BIGINT) <= 253402300799
+                       THEN make_timestamp(TRY_CAST(f[4] AS BIGINT) * 1000000) END
            WHEN regexp_full_match(f[4], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                 AND regexp_full_match(f[5], '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
              THEN try_strptime(f[4] || ' ' || f[5], '%Y-%m-%d %H:%M:%S')

@@ -21,3 +21,10 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme and authority), without a trailing slash."""
     fs, hpath = _fs_path(spark, path)
     return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist."""
+    fs, old = _fs_path(spark, source)
+    if not fs.rename(old, _fs_path(spark, target)[1]):
+        raise OSError(f"could not move {source!r} to {target!r}")

@@ -7,12 +7,14 @@ them stays in DataFrames.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logtally.operators.counts import check_int32
+from logtally.sources.paths import exists, move
 from logtally.sources.textfiles import guard_output
 
 INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
@@ -30,19 +32,29 @@ def sink_sequence_file(df: DataFrame, path: str, key: str = "cnt", value: str =
     """Write ``(key, value)`` rows as a SequenceFile of (IntWritable, Text) pairs.
 
     A key outside the 32-bit range fails the job with a clear message before
-    any pair is written.  ``path`` must not exist yet: the Hadoop writer does
-    not replace folders, and this library never deletes a caller's folder.
-    Empty input writes a readable, empty file set.
+    any pair is written.  Pairs go to a new folder beside ``path`` first; an
+    earlier complete output at ``path`` is then moved aside, to ``_replaced-...``
+    next to it, so a failed run leaves it in place and nothing is deleted.  A
+    folder that holds anything else is refused.  Empty input writes a readable,
+    empty file set.
     """
     spark = df.sparkSession
     guard_output(spark, path, inputs, df)
     checked = check_int32(df.select(key, value), key)
     pairs = checked.rdd.map(lambda r: (int(r[0]), r[1]))
-    pairs.saveAsNewAPIHadoopFile(path, SEQ_OUTPUT, keyClass=INT_WRITABLE, valueClass=TEXT)
+    if exists(spark, path) and not exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        raise ValueError(f"refusing to replace {path!r}: it holds no complete output")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex
+    staging = f"{parent}{slash}_staging-{name}-{run}"
+    pairs.saveAsNewAPIHadoopFile(staging, SEQ_OUTPUT, keyClass=INT_WRITABLE, valueClass=TEXT)
+    if exists(spark, path):
+        move(spark, path, f"{parent}{slash}_replaced-{name}-{run}")
+    move(spark, staging, path)
 
 
 def scan_sequence_file(spark: SparkSession, path: str,
                        schema: T.StructType = PAIR_SCHEMA) -> DataFrame:
     """Read (IntWritable, Text) pairs back as a DataFrame with ``schema``."""
     rdd = spark.sparkContext.sequenceFile(path, INT_WRITABLE, TEXT)
-    return spark.createDataFrame(rdd, schema=schema)
+    return spark.createDataFrame(rdd, schema=schema, verifySchema=False)

@@ -43,17 +43,33 @@ def _inside(child: str, parent: str) -> bool:
     return child == parent or child.startswith(parent + "/")
 
 
+def root_paths(df: DataFrame) -> list[str]:
+    """The files and folders that the readers in ``df``'s plan were given."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            found += [roots.apply(k).toString() for k in range(roots.size())]
+    return found
+
+
 def guard_output(spark: SparkSession, output: str, inputs: Iterable[str] = (),
                  df: DataFrame | None = None) -> None:
     """Refuse to write ``output`` if it equals, contains or lies inside an input.
 
     Overwriting a folder that the same plan reads would delete the input before
-    it is read.  Inputs are the given paths plus the files ``df`` reads.
+    it is read.  Inputs are the given paths plus the root folders ``df`` reads, so
+    the cost does not grow with the number of files.
     """
     out = qualify(spark, output)
     sources = [qualify(spark, p) for p in inputs]
     if df is not None:
-        sources += [qualify(spark, p) for p in df.inputFiles()]
+        sources += [qualify(spark, p) for p in root_paths(df)]
     for src in sources:
         if _inside(src, out) or _inside(out, src):
             raise ValueError(f"refusing to write {output!r}: it overlaps input {src!r}")
