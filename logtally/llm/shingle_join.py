@@ -134,10 +134,10 @@ def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long")
 
 
-def _joined(pairs: DataFrame) -> DataFrame:
-    """``set_id, part``: what the shingles of one partition connect has one ``part``.
+def _joined(pairs: DataFrame, by: str, partitions: int) -> DataFrame:
+    """``set_id, part``: sets that the values of ``by`` in one partition connect have one ``part``.
 
-    The parts connect the same sets as the shingles, with far fewer rows.
+    The parts connect the same sets as those values, with far fewer rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def _joined(pairs: DataFrame) -> DataFrame:
         parts = ta.mix(ids[label[several]].view(np.uint64) + partition)
         yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(parts.view(np.int64))], ["set_id", "part"])
 
-    return pairs.repartition("shingle").mapInArrow(run, "set_id long, part long")
+    return pairs.repartition(partitions, by).mapInArrow(run, "set_id long, part long")
 
 
 class _Forest:
@@ -292,7 +292,9 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     found.select("set_id", "n_shingles", "shingles").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    met = connected_components(_joined(_prefixes(sets, _slot_counts(sets), percent)), "set_id", "part")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    near = _joined(_prefixes(sets, _slot_counts(sets), percent), "shingle", partitions)
+    met = connected_components(_joined(near, "part", -(-partitions // 8)), "set_id", "part")
     parts = _search(_with_groups(sets, met), percent)
     linked = connected_components(parts, "set_id", "part").join(classes, "set_id")
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("_smallest"))
