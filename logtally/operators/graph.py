@@ -2,8 +2,8 @@
 
 Min-label propagation over the bipartite (node, attribute) pairs, with a
 pointer-jumping step each round that halves label chains.  Every round is a
-pair of grouped aggregations and joins, checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor only replays one round.
+pair of grouped aggregations and joins, written to the shared work folder so
+plans stay short and a lost executor only replays one round.
 The loop runs until no label changes; labels only ever decrease, so it ends.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.session import written
+
 
 def connected_components(pairs: DataFrame, node: str = "node", attr: str = "attr") -> DataFrame:
     """``node, component``: the component label is the smallest node of its component.
@@ -19,23 +21,23 @@ def connected_components(pairs: DataFrame, node: str = "node", attr: str = "attr
     ``pairs`` holds (node, attr) rows; two nodes are linked when they share an
     attr value.  Node order is Spark's string order (UTF-8 bytes).
     """
-    pairs = pairs.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct().checkpoint(eager=True)
+    pairs = written(pairs.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct(), "components")
     nodes = pairs.select("n").distinct()
     # An attr value held by one node links nothing; only shared values take part in the rounds.
     shared = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").select("a")
-    edges = pairs.join(shared, "a", "left_semi").checkpoint(eager=True)
-    labels = edges.select("n").distinct().withColumn("lbl", F.col("n")).checkpoint(eager=True)
+    edges = written(pairs.join(shared, "a", "left_semi"), "components")
+    labels = edges.select("n").distinct().withColumn("lbl", F.col("n"))
     while True:
         via_attr = edges.join(labels, "n").groupBy("a").agg(F.min("lbl").alias("m"))
         spread = edges.join(via_attr, "a").groupBy("n").agg(F.min("m").alias("lbl"))
         hop = labels.select(F.col("n").alias("_l"), F.col("lbl").alias("_ll"))
         old = labels.select(F.col("n").alias("_n"), F.col("lbl").alias("_old"))
-        jumped = (
+        jumped = written(
             spread.join(hop, spread["lbl"] == hop["_l"], "left")
             .select("n", F.least(F.col("lbl"), F.coalesce(F.col("_ll"), F.col("lbl"))).alias("lbl"))
             .join(old, F.col("n") == F.col("_n"))
-            .select("n", "lbl", (F.col("lbl") != F.col("_old")).alias("_changed"))
-            .checkpoint(eager=True)
+            .select("n", "lbl", (F.col("lbl") != F.col("_old")).alias("_changed")),
+            "components",
         )
         changed = jumped.filter("_changed").limit(1).count()
         labels = jumped.select("n", "lbl")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "logtally",
@@ -54,3 +54,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
         )
     name = "/".join(p.strip("/") for p in parts if p)
     return f"{base.rstrip('/')}/logtally/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh work folder and read back.
+
+    For loops this goes further than ``checkpoint()``, which hands the estimated size and the
+    constraints of the old plan to the new one: estimates multiply at every join, so after a
+    dozen rounds the numbers alone fill the driver's memory.
+    """
+    path = work_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
