@@ -1,10 +1,10 @@
 """Connected components of users linked through shared attribute values (such as an ip).
 
-Min-label propagation over the bipartite (node, attribute) pairs, with a
-pointer-jumping step each round that halves label chains.  Every round is a
-pair of grouped aggregations and joins, written to the shared work folder so
-plans stay short and a lost executor only replays one round.
-The loop runs until no label changes; labels only ever decrease, so it ends.
+Clusters start as single nodes.  In each round every cluster joins the neighbour that
+comes first in an order drawn anew for the round, and attribute values held by one
+cluster only are dropped.  Long chains halve per round and dense groups go at once, so
+the pairs shrink quickly.  The loop runs until no pair is left.  Each round is written to
+the shared work folder: plans stay short and a lost executor only replays one round.
 """
 
 from __future__ import annotations
@@ -15,36 +15,41 @@ from pyspark.sql import functions as F
 from logtally.session import written
 
 
+def _shared(pairs: DataFrame) -> DataFrame:
+    """The distinct (c, a) pairs whose ``a`` is held by more than one ``c``."""
+    several = pairs.groupBy("a").agg(F.min("c").alias("_low"), F.max("c").alias("_high")).where("_low <> _high")
+    return written(pairs.join(several.select("a"), "a", "left_semi").select("c", "a").distinct(), "components")
+
+
 def connected_components(pairs: DataFrame, node: str = "node", attr: str = "attr") -> DataFrame:
     """``node, component``: the component label is the smallest node of its component.
 
     ``pairs`` holds (node, attr) rows; two nodes are linked when they share an
     attr value.  Node order is Spark's string order (UTF-8 bytes).
     """
-    pairs = written(pairs.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct(), "components")
-    nodes = pairs.select("n").distinct()
-    # An attr value held by one node links nothing; only shared values take part in the rounds.
-    shared = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").select("a")
-    edges = written(pairs.join(shared, "a", "left_semi"), "components")
-    labels = edges.select("n").distinct().withColumn("lbl", F.col("n"))
-    while True:
-        via_attr = edges.join(labels, "n").groupBy("a").agg(F.min("lbl").alias("m"))
-        spread = edges.join(via_attr, "a").groupBy("n").agg(F.min("m").alias("lbl"))
-        hop = labels.select(F.col("n").alias("_l"), F.col("lbl").alias("_ll"))
-        old = labels.select(F.col("n").alias("_n"), F.col("lbl").alias("_old"))
-        jumped = written(
-            spread.join(hop, spread["lbl"] == hop["_l"], "left")
-            .select("n", F.least(F.col("lbl"), F.coalesce(F.col("_ll"), F.col("lbl"))).alias("lbl"))
-            .join(old, F.col("n") == F.col("_n"))
-            .select("n", "lbl", (F.col("lbl") != F.col("_old")).alias("_changed")),
-            "components",
+    pairs = written(pairs.select(F.col(node).alias("c"), F.col(attr).alias("a")).distinct(), "components")
+    edges, moves = _shared(pairs), []
+    while not edges.isEmpty():
+        place = F.struct(F.xxhash64("c", F.lit(len(moves))).alias("place"), "c")
+        first = edges.groupBy("a").agg(F.min(place).alias("first"))
+        move = written(
+            edges.join(first, "a").groupBy("c").agg(F.min("first")["c"].alias("to")), "components"
+        )
+        moves.append(move)
+        edges = _shared(edges.join(move, "c").select(F.col("to").alias("c"), "a"))
+    if not moves:
+        return pairs.select(F.col("c").alias(node), F.col("c").alias("component")).distinct()
+    ends = moves.pop()
+    while moves:
+        later = ends.select(F.col("c").alias("to"), F.col("to").alias("_end"))
+        ends = written(
+            moves.pop().join(later, "to", "left").select("c", F.coalesce("_end", "to").alias("to")), "components"
         )
-        changed = jumped.filter("_changed").limit(1).count()
-        labels = jumped.select("n", "lbl")
-        if changed == 0:
-            return nodes.join(labels, "n", "left").select(
-                F.col("n").alias(node), F.coalesce(F.col("lbl"), F.col("n")).alias("component")
-            )
+    smallest = ends.groupBy("to").agg(F.min("c").alias("component"))
+    labels = ends.join(smallest, "to").select("c", "component")
+    return pairs.select("c").distinct().join(labels, "c", "left").select(
+        F.col("c").alias(node), F.coalesce("component", "c").alias("component")
+    )
 
 
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:
