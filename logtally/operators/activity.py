@@ -190,3 +190,58 @@ def daily_new_user_cohorts(records: DataFrame) -> DataFrame:
         .groupBy("cohort_day", F.col("event_day").alias("active_day"))
         .agg(F.count(F.lit(1)).alias("users"))
     )
+
+
+def session_action_transitions(records: DataFrame, gap_s: int = 1800, chunk_s: int = 3600) -> DataFrame:
+    """Per session, how often each action is followed by the next: ``user_name, session_start,
+    action, next_action, transitions``.
+
+    Records of a session are ordered by event time, then ``line_id``.  Those of the same user
+    and time are ordered by themselves and summed up as a first and a last action with the
+    transitions between.  The windows over an hour then hold one row per distinct time, and
+    those over a user one row per hour, however many records there are.
+    """
+    gap_us = gap_s * 1_000_000
+    same_time = Window.partitionBy("user_name", "t").orderBy("line_id")
+    steps = records.filter(F.col("event_time").isNotNull()).select(
+        "line_id", "user_name", "action", F.unix_micros("event_time").alias("t"),
+    ).withColumn("first", F.lag(F.lit(1)).over(same_time).isNull()) \
+     .withColumn("next_action", F.lead("action").over(same_time))
+    steps = steps.groupBy("user_name", "t", "action", "next_action").agg(
+        F.count(F.lit(1)).alias("n"), F.max("first").alias("first")
+    ).checkpoint(eager=True)
+
+    times = steps.groupBy("user_name", "t").agg(
+        F.max(F.when(F.col("first"), F.col("action"))).alias("first_action"),
+        F.max(F.when(F.col("next_action").isNull(), F.col("action"))).alias("last_action"),
+    ).withColumn("chunk", F.floor(F.col("t") / (chunk_s * 1_000_000)))
+    hour = Window.partitionBy("user_name", "chunk").orderBy("t")
+    times = times.withColumn("prev_t", F.lag("t").over(hour)) \
+                 .withColumn("prev_action", F.lag("last_action").over(hour)) \
+                 .withColumn("start", F.when(F.col("t") - F.col("prev_t") > gap_us, F.col("t"))) \
+                 .withColumn("start", F.last("start", ignorenulls=True).over(hour)) \
+                 .checkpoint(eager=True)
+
+    user = Window.partitionBy("user_name").orderBy("chunk")
+    chunks = times.groupBy("user_name", "chunk").agg(
+        F.min("t").alias("t0"), F.max("t").alias("t1"), F.max("start").alias("last_start"),
+        F.max_by("last_action", "t").alias("end_action"),
+    ).withColumn("before", F.lag("t1").over(user)).withColumn("before_action", F.lag("end_action").over(user))
+    opens = F.col("before").isNull() | (F.col("t0") - F.col("before") > gap_us)
+    chunks = chunks.withColumn("own_start", F.when(opens, F.col("t0"))) \
+                   .withColumn("carried", F.last(F.coalesce("last_start", "own_start"), ignorenulls=True)
+                               .over(user.rowsBetween(Window.unboundedPreceding, -1)))
+    chunks = chunks.select("user_name", "chunk", F.coalesce("own_start", "carried").alias("chunk_start"),
+                           F.when(~opens, F.col("before_action")).alias("before_action"))
+
+    times = times.join(chunks, ["user_name", "chunk"]).select(
+        "user_name", "t", F.coalesce("start", "chunk_start").alias("s"), "first_action",
+        F.when(F.col("prev_t").isNull(), F.col("before_action")).otherwise(F.col("prev_action")).alias("came_from"),
+    )
+    between = times.filter(F.col("came_from").isNotNull() & (F.col("s") != F.col("t"))).select(
+        "user_name", "s", F.col("came_from").alias("action"), F.col("first_action").alias("next_action"),
+        F.lit(1).cast("long").alias("n"))
+    within = steps.filter(F.col("next_action").isNotNull()).join(times.select("user_name", "t", "s"), ["user_name", "t"])
+    both = between.unionByName(within.select(*between.columns))
+    return both.groupBy("user_name", F.timestamp_micros("s").alias("session_start"), "action", "next_action").agg(
+        F.sum("n").alias("transitions"))

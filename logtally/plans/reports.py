@@ -303,6 +303,32 @@ SELECT user_name, min(event_time) AS session_start, max(event_time) AS session_e
 FROM s GROUP BY user_name, sid"""
 
 
+def action_transition_counts(spark: SparkSession, d: str) -> DataFrame:
+    """How often each action is followed by which next one within a session, and in how many sessions.
+
+    The counts of each session are written to a table of their own first.
+    """
+    records = _records(spark, d, "line_id", "user_name", "action", "event_time")
+    by_session = _write_read(act.session_action_transitions(records), spark, "session_transitions")
+    return by_session.groupBy("action", "next_action").agg(
+        F.sum("transitions").alias("transitions"), F.count(F.lit(1)).alias("sessions")
+    )
+
+
+ACTION_TRANSITION_COUNTS_SQL = f"""WITH {PARSED_ACCESS},
+t AS (SELECT user_name, action, event_time, line_id,
+             lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time, line_id) AS prev
+      FROM records WHERE event_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_name ORDER BY event_time, line_id ROWS UNBOUNDED PRECEDING) AS sid
+      FROM t),
+n AS (SELECT user_name, sid, action,
+             lead(action) OVER (PARTITION BY user_name, sid ORDER BY event_time, line_id) AS next_action
+      FROM s)
+SELECT action, next_action, count(*) AS transitions, count(DISTINCT (user_name, sid)) AS sessions
+FROM n WHERE next_action IS NOT NULL GROUP BY action, next_action"""
+
+
 def session_length_histogram(spark: SparkSession, d: str) -> DataFrame:
     """Sessions and their records per session length in whole minutes."""
     sessions = user_sessions(spark, d)

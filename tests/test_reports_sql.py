@@ -38,6 +38,7 @@ CASES = {
     "distinct_users_per_day": (r.distinct_users_per_day, r.DISTINCT_USERS_PER_DAY_SQL),
     "users_per_ip": (r.users_per_ip, r.USERS_PER_IP_SQL),
     "late_arrival_summary": (r.late_arrival_summary, r.LATE_ARRIVAL_SUMMARY_SQL),
+    "action_transition_counts": (r.action_transition_counts, r.ACTION_TRANSITION_COUNTS_SQL),
     "user_sessions": (r.user_sessions, r.USER_SESSIONS_SQL),
     "session_length_histogram": (r.session_length_histogram, r.SESSION_LENGTH_HISTOGRAM_SQL),
     "hourly_user_concurrency": (r.hourly_user_concurrency, r.HOURLY_USER_CONCURRENCY_SQL),
@@ -98,7 +99,7 @@ ODD = ["parse_access_log", "access_log_quarantine", "login_leaderboard_job", "wo
        "bigram_count", "distinct_users_job", "line_quality_by_file", "merged_user_totals",
        "top_values_per_key", "top_users_per_action", "kv_batch_summary",
        "session_length_histogram", "word_count_by_topic", "login_day_streaks",
-       "daily_new_user_cohorts", "hourly_user_concurrency"]
+       "daily_new_user_cohorts", "hourly_user_concurrency", "action_transition_counts"]
 
 
 @pytest.mark.parametrize("name", ODD)
