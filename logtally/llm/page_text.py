@@ -30,11 +30,20 @@ BLOCKS = frozenset(
 )
 MAIN = frozenset(("article", "main"))
 OUTSIDE = frozenset("nav footer aside form menu dialog button select head object audio video canvas".split())
-#: Words in a class, id or role that mark page furniture.
-FURNITURE = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
-    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Classes, ids and roles of page furniture that also stand on wrappers around a whole page with such a part.
+LAYOUT = frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav navbar navigation notice "
+    "notices popup sidebar social toolbar".split()
+)
+FURNITURE = LAYOUT | frozenset(
+    "ad ads advert advertisement advertising comment comments disqus newsletter promo promoted related replies reply "
+    "share sharing sponsor sponsored subscribe widget".split()
+)
+#: Words that a name of page furniture may have besides, as in ``site-footer`` or ``ad-slot-2``.
+BESIDES = frozenset(
+    "area articles bar block bottom box button buttons column container first global group header inner item items left "
+    "links list main outer page panel post posts primary right row secondary section site slot top unit wrap wrapper".split()
 )
 
 _TAG = re.compile(
@@ -46,15 +55,26 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"
 _WORD = re.compile(r"[a-z]+")
 
 DROPPED, OPEN, ARTICLE = 0, 1, 2
+#: While a page is read: text in a form, in a layout wrapper, and in an article inside one of them.
+IN_FORM, IN_LAYOUT, INNER_ARTICLE = 3, 4, 5
 
 
-def _is_furniture(attributes: str) -> bool:
-    return any(not FURNITURE.isdisjoint(_WORD.findall(value.lower())) for value in _NAMES.findall(attributes))
+def _furniture(attributes: str) -> set[str]:
+    """The furniture words of classes, ids and roles that as a whole name page furniture."""
+    found: set[str] = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.lower().split():
+            words = set(_WORD.findall(name))
+            if words <= FURNITURE | BESIDES:
+                found |= words & FURNITURE
+    return found
 
 
 def page_blocks(page: str | None) -> list[tuple[str, int]]:
     """Text blocks in page order, each ``DROPPED`` (page furniture), ``ARTICLE`` or ``OPEN``.
 
+    An article in a form or layout wrapper counts if the page has none elsewhere, and other
+    text in a form if the page has no text elsewhere: then they are around the whole page.
     Character references are decoded and white space inside a block is one space.  Unclosed
     elements end with the element around them.
     """
@@ -90,17 +110,25 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
         elif name not in VOID and not tag[4].endswith("/"):
             if name == "p" and stack and stack[-1][0] == "p":
                 kind = stack.pop()[1]
-            inner = ARTICLE if name in MAIN and kind == OPEN else kind
-            page_header = name == "header" and kind == OPEN
-            if name in OUTSIDE or page_header or (name not in ("html", "body", *MAIN) and _is_furniture(tag[4])):
+            inner, around = kind, kind in (OPEN, IN_FORM, IN_LAYOUT)
+            if name in MAIN and around:
+                inner = ARTICLE if kind == OPEN or name == "main" else INNER_ARTICLE
+            marks = set() if name in HEADINGS or name in ("html", "body", *MAIN) else _furniture(tag[4])
+            if name in OUTSIDE or (name == "header" and around) or marks:
                 if name not in BLOCKS and inner != DROPPED:
                     close_block()
-                inner = DROPPED
+                if name == "form" and around:
+                    inner = IN_FORM if kind == OPEN else kind
+                else:
+                    inner = IN_LAYOUT if around and name not in OUTSIDE and name != "header" and marks <= LAYOUT else DROPPED
             stack.append((name, kind))
             kind = inner
     held.append(page[at:])
     close_block()
-    return blocks
+    kinds = {kind for _, kind in blocks}
+    final = {IN_LAYOUT: DROPPED, INNER_ARTICLE: DROPPED if ARTICLE in kinds else ARTICLE}
+    final[IN_FORM] = DROPPED if kinds & {OPEN, ARTICLE, INNER_ARTICLE} else OPEN
+    return [(text, final.get(kind, kind)) for text, kind in blocks]
 
 
 def common_lines(a: list[int], b: list[int]) -> list[int]:

@@ -32,6 +32,29 @@ def test_lines_shared_with_the_nearest_page_go_where_nothing_marks_them(spark):
     assert _texts(spark, pages) == [f"Story {i}" for i in range(5)]
 
 
+def _kept(body):
+    return [text for text, kind in page_text.page_blocks(f"<html><body>{body}</body></html>") if kind != page_text.DROPPED]
+
+
+def test_wrappers_around_the_page_keep_its_text():
+    article = "<article><h2 id='related-work'>Related work</h2><p class='notice-period'>Three months</p></article>"
+    want = ["Related work", "Three months"]
+    for start, end in [
+        ("<div class='layout has-sidebar'>", "</div>"),
+        ("<div class='layout sidebar'>", "</div>"),
+        ("<form id='page'><nav>Home</nav>", "</form>"),
+        ("<form><div class='sidebar'>Links</div><div class='nav'>", "</div></form>"),
+    ]:
+        assert _kept(start + article + end) == want
+    assert _kept("<form><nav>Home</nav><div>All the text</div></form>") == ["All the text"]
+
+
+def test_furniture_beside_the_text_still_goes():
+    other = "<div class='comments'><article>First!</article></div><div class='site-footer'>Imprint</div><div id='ad-slot-2'>Buy</div>"
+    assert _kept(f"<article>Text</article><form>Your name</form><div class='sidebar'><article>More</article></div>{other}") == ["Text"]
+    assert _kept(f"<div>Text</div><form>Your name</form>{other}") == ["Text"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines([1, 2, 3, 4, 5], [1, 9, 3, 5, 5]) == [0, 2, 4]
     assert page_text.common_lines([7, 1, 2, 7, 3], [1, 7, 2, 3, 8]) in ([1, 2, 4], [0, 2, 4], [1, 3, 4])
