@@ -243,14 +243,33 @@ def test_language_model_scores(spark, docs, texts, empty):
     assert mixing_lm.score_texts(empty, training, work_path(spark, "test-lm")).count() == 0
 
 
+def _spelled(spark, known, others):
+    """Log2 of the probability of each of ``others``, learned from ``known``."""
+    rows = [(bytearray(w), i, int(i < len(known))) for i, w in enumerate([*known, *others])]
+    words = spark.createDataFrame(rows, "word binary, hash long, n long")
+    found, _ = mixing_lm.spell(words, work_path(spark, "test-spelling"))
+    return np.array([r["log2"] for r in found.orderBy("hash").collect()][len(known) :])
+
+
 def test_spelled_words_have_a_total_probability_of_one(spark):
-    words = spark.createDataFrame([(bytearray(w, "utf8"),) for w in ("ab", "abc", "ba", "é")], "word binary")
-    model = mixing_lm.fit_mixer(words)
-    single = pa.array([bytes([b]) for b in range(256) if b != 10], pa.binary())
-    longer = pa.array([b"zz", b"ab"], pa.binary())
-    assert np.exp2(mixing_lm.spelling_log2(single, model)).sum() < 1
-    first, second = mixing_lm.spelling_log2(longer, model)
-    assert second > first
+    known = [w.encode() for w in ("ab", "abc", "ba", "é")]
+    single = [bytes([b]) for b in range(256) if b != 10]
+    found = _spelled(spark, known, [*single, b"zz", b"ab"])
+    assert np.exp2(found[:-2]).sum() < 1
+    assert found[-1] > found[-2]
+
+
+def test_spelling_keeps_the_counts_of_every_context(spark, monkeypatch):
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8)
+    starts = np.random.default_rng(3).permutation(36**4)[:30_000]
+    fours = letters[np.stack([starts // 36**k % 36 for k in range(4)], 1)]
+    followed = [bytes(w) + bytes([letters[int(w @ [1, 3, 5, 7]) % 36]]) for w in fours]
+    known = [first + w for first in (b"A", b"B", b"C") for w in followed]
+    others = [b"D" + w for w in followed[:500]]
+    found = _spelled(spark, known, others)
+    assert -found.mean() < 46
+    monkeypatch.setattr(mixing_lm, "COMMON_GRAMS", 1000)
+    assert _spelled(spark, known, others) == pytest.approx(found, rel=0.01)
 
 
 def test_benchmark_passages_are_found_with_edits(spark, docs, texts, empty):
