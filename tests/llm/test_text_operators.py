@@ -307,6 +307,24 @@ def test_license_notices_are_found(spark, docs, empty):
     assert license_scan.scan_licenses(docs).count() == 0 and license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_texts_headers_and_changed_words_are_found(spark):
+    rng = random.Random(9)
+    gpl = license_scan.license_texts()["GPL-3.0"][0].split(" ")
+    gpl[100] = gpl[2000] = "changed"
+    header = (
+        "# This library is free software; you can redistribute it and/or modify it\n# under the terms of the GNU Lesser General "
+        "Public License as published by\n# the Free Software Foundation; either version 2.1 of the License, or later."
+    )
+    notices = {
+        "All rights reserved": "All rights reserved.", "GPL-3.0": " ".join(gpl), "LGPL-2.1": header, "MIT": "Licensed under the MIT License.",
+        "ISC": license_scan.license_texts()["ISC"][0], "CC-BY-SA-4.0": "Shared under CC BY-SA 4.0.",
+        "BSD": "Redistribution and use in source and compiled forms, with or without modification, are permitted",
+    }
+    rows = [(name, f"{_prose(rng, 40)}\n{text}\n{_prose(rng, 40)}") for name, text in notices.items()]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in notices)
+
+
 def test_ids_crc32_is_of_little_endian_words():
     column = pa.array([[1, 70000], [], [5]], pa.list_(pa.int32()))
     want = [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in column.to_pylist()]
