@@ -2,7 +2,8 @@
 
 Pages of a host are put in URL path order and each is compared with its nearest neighbour.
 The longest common subsequence of their blocks is what a site repeats on its pages, and those
-blocks go.  Blocks inside an article are its own text and stay even if a neighbour carries the
+blocks go.  Pages of a host with the same text, such as ``/a`` and ``/a?ref=x``, are one page here.
+Blocks inside an article are its own text and stay even if a neighbour carries the
 same article; blocks in menus, adverts, forms and the like go on any page.
 """
 
@@ -160,17 +161,31 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
     return [*range(first), *middle[::-1], *range(len(a) - last, len(a))]
 
 
+def _own(page: str | None) -> list[tuple[str, int]]:
+    return [block for block in page_blocks(page) if block[1] != DROPPED]
+
+
+def _hashes(blocks: list[tuple[str, int]]) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text, _ in blocks]
+
+
+def _key(host: str | None, hashes: list[int]) -> int:
+    """The same for all pages of a host with the same blocks."""
+    return xxhash.xxh3_64_intdigest((host or "").encode() + b"\0" + np.array(hashes, np.int64).tobytes()) - (1 << 63)
+
+
 def _block_hashes(pages: DataFrame) -> DataFrame:
-    """``_key, _host, _path`` and the hashes of each page's blocks."""
+    """``_key, _host, _path`` and the hashes of each page's blocks that aren't page furniture."""
     schema = "_key long, _host string, _path string, blocks array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [[xxhash.xxh3_64_intdigest(t) - (1 << 63) for t, _ in page_blocks(p)] for p in batch.column(3).to_pylist()]
-            columns = [*batch.columns[:3], pa.array(hashes, pa.list_(pa.int64()))]
+            hashes = [_hashes(_own(page)) for page in batch.column(2).to_pylist()]
+            keys = [_key(host, found) for host, found in zip(batch.column(0).to_pylist(), hashes)]
+            columns = [pa.array(keys, pa.int64()), *batch.columns[:2], pa.array(hashes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["_key", "_host", "_path", "blocks"])
 
-    return pages.select("_key", "_host", "_path", "html").mapInArrow(run, schema)
+    return pages.select("_host", "_path", "html").mapInArrow(run, schema)
 
 
 def _numbered(rows: DataFrame, folder: str) -> DataFrame:
@@ -223,39 +238,46 @@ def _shared_blocks(placed: DataFrame) -> DataFrame:
 
 
 def _own_blocks(pages: DataFrame) -> DataFrame:
-    """``_blocks`` in place of ``html``: the blocks that aren't page furniture, each with its place if differencing may drop it."""
-    names = [c for c in pages.columns if c != "html"]
+    """``_key`` and ``_blocks`` in place of ``_host`` and ``html``.
+
+    ``_blocks`` are those that aren't page furniture, each with its place if differencing may drop it.
+    """
+    names = [c for c in pages.columns if c not in ("_host", "html")]
     block = T.StructType([T.StructField("text", T.StringType()), T.StructField("place", T.IntegerType())])
-    schema = T.StructType([*(pages.schema[c] for c in names), T.StructField("_blocks", T.ArrayType(block))])
+    found = [T.StructField("_key", T.LongType()), T.StructField("_blocks", T.ArrayType(block))]
+    schema = T.StructType([*(pages.schema[c] for c in names), *found])
     kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.int32())]))
 
-    def own(page: str | None) -> list[dict]:
-        found = enumerate(page_blocks(page))
-        return [{"text": text, "place": i if kind == OPEN else None} for i, (text, kind) in found if kind != DROPPED]
+    def placed(blocks: list[tuple[str, int]]) -> list[dict]:
+        return [{"text": text, "place": i if kind == OPEN else None} for i, (text, kind) in enumerate(blocks)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                blocks = pa.array([own(page) for page in rows.column(len(names)).to_pylist()], kind)
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], blocks], schema.names)
+                own = [_own(page) for page in rows.column(len(names) + 1).to_pylist()]
+                keys = [_key(host, _hashes(blocks)) for host, blocks in zip(rows.column(len(names)).to_pylist(), own)]
+                columns = [pa.array(keys, pa.int64()), pa.array([placed(blocks) for blocks in own], kind)]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-2], *columns], schema.names)
 
-    return pages.select(*names, "html").mapInArrow(run, schema)
+    return pages.select(*names, "_host", "html").mapInArrow(run, schema)
 
 
 def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
     """``text``, the main text of each page, in place of ``html``: its blocks joined by line feeds.
 
     A null or empty page has an empty text.  Pages with a null or odd URL have no neighbours.
-    Rows that repeat a page exactly count as one page when pages are compared.  Working tables
+    Pages of a host with the same text count as one page, under the first of their paths, when
+    pages are compared.  Working tables
     go to ``folder``, a new one that all executors reach.
     """
     host = F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    keyed = pages.drop("text").withColumn("_key", F.xxhash64("url", "html"))
-    hashed = _block_hashes(keyed.withColumns({"_host": host, "_path": path}).where("_host != ''")).dropDuplicates(["_key"])
+    hosted = pages.drop("text").withColumn("_host", host)
+    hashed = _block_hashes(hosted.withColumn("_path", path).where("_host != ''"))
+    hashed = hashed.groupBy("_key", "_host").agg(F.min("_path").alias("_path"), F.first("blocks").alias("blocks"))
     shared = _shared_blocks(_numbered(hashed, f"{folder.rstrip('/')}/blocks"))
     stays = lambda block: block["place"].isNull() | ~F.coalesce(F.array_contains("_shared", block["place"]), F.lit(False))
     kept = F.transform(F.filter("_blocks", stays), lambda block: block["text"])
-    joined = _own_blocks(keyed).join(shared, "_key", "left")
+    joined = _own_blocks(hosted).join(shared, "_key", "left")
     return joined.withColumn("text", F.array_join(kept, "\n")).drop("_key", "_blocks", "_shared")

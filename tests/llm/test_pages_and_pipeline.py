@@ -32,6 +32,13 @@ def test_lines_shared_with_the_nearest_page_go_where_nothing_marks_them(spark):
     assert _texts(spark, pages) == [f"Story {i}" for i in range(5)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "<div class='ad'>{}</div><div>Welcome to our site</div><div>Story {}</div>"
+    pages = [("http://c.example/a", story.format("Buy", 1)), ("http://c.example/a?ref=x", story.format("Sell", 1))]
+    assert _texts(spark, pages) == ["Welcome to our site\nStory 1"] * 2
+    assert _texts(spark, [*pages, ("http://c.example/b", story.format("Buy", 2))]) == ["Story 1", "Story 1", "Story 2"]
+
+
 def _kept(body):
     return [text for text, kind in page_text.page_blocks(f"<html><body>{body}</body></html>") if kind != page_text.DROPPED]
 
