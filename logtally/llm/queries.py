@@ -16,6 +16,7 @@ from logtally.llm import (
     page_text,
     pairwise_quality,
     shingle_join,
+    slack_packing,
     statistics,
     token_output,
     tree_rules,
@@ -140,3 +141,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in documents, with their places and edits."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def tightly_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in as few sequences of 4096 ids as possible."""
+    docs = _table(spark, tables_dir, "documents")
+    pieces = slack_packing.pack_tightly(docs, tokenizer_path(WORD_TOKENIZER), work_path(spark, "slack-packing"))
+    return _with_ids_crc32(pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )

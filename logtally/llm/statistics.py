@@ -144,7 +144,7 @@ FEATURES = (
 
 
 def with_text_columns(docs: DataFrame, fields: list[T.StructField], compute, text: str = "text") -> DataFrame:
-    """Append columns that ``compute(text column)`` returns as a dict of arrays, batch by batch.
+    """Append columns that ``compute(text column)`` returns as a dict of numpy or Arrow arrays, batch by batch.
 
     Names already present in ``docs`` are replaced.
     """
@@ -154,7 +154,8 @@ def with_text_columns(docs: DataFrame, fields: list[T.StructField], compute, tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             new = compute(batch.column(batch.schema.get_field_index(text)))
+            added = [new[n] if isinstance(new[n], pa.Array) else pa.array(new[n]) for n in names]
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(new[n]) for n in names)], [*(f.name for f in kept), *names])
+            yield pa.RecordBatch.from_arrays([*columns, *added], [*(f.name for f in kept), *names])
 
     return docs.mapInArrow(run, T.StructType([*kept, *fields]))
