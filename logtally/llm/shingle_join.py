@@ -5,7 +5,8 @@
    of one quarter of the hash space are counted over all sets; a set with too many that
    nobody else has is out.  Most sets end here.
 3. Linked sets share one of their least frequent shingles (the prefix principle).  Sets that
-   meet in such a shingle, directly or through others, are searched together.
+   meet in such a shingle and are close enough in size, directly or through others, are
+   searched together.
 4. Within a group each set asks for earlier sets that occur in at least T of its shingles'
    inverted lists.  Following DivideSkip, the short lists are merged by counting and the long
    ones probed by binary search, then the similarity is checked exactly.  Sets that are
@@ -30,7 +31,7 @@ from logtally.llm import textarrays as ta
 from logtally.llm.sums import summed
 from logtally.operators.graph import connected_components
 
-GROUP_ROWS = 4000
+GROUP_SHINGLES = 3 << 19
 FREQUENCY_SLOTS = 1 << 20
 COUNTED_SHARE = 4
 SKIP_WEIGHT = 0.02
@@ -113,7 +114,7 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``set_id, shingle`` for the least frequent shingles, one of which any linked set shares."""
+    """``set_id, shingle, n_shingles`` for the least frequent shingles, one of which any linked set shares."""
     frequency = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,21 +130,39 @@ def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
             length = sizes - -(-percent * sizes // 100) + 1
             first = rank < length[owner]
             ids = batch.column(0).to_numpy()[owner[first]]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys[order][first].view(np.int64))], ["set_id", "shingle"])
+            columns = [ids, keys[order][first].view(np.int64), sizes[owner[first]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_id", "shingle", "n_shingles"])
 
-    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long")
+    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long, n_shingles long")
 
 
-def _joined(pairs: DataFrame, by: str, partitions: int) -> DataFrame:
+def _alike(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each row, the same for rows with one value and sizes without a gap between them.
+
+    A set can't link with one that is too small to reach the similarity, nor can the sets on
+    either side of such a gap.
+    """
+    order = np.lexsort((sizes, values))
+    values, sizes = values[order], sizes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (values[1:] != values[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
+    runs = np.empty(len(order), np.int64)
+    runs[order] = np.cumsum(new) - 1
+    return runs
+
+
+def _joined(pairs: DataFrame, by: str, partitions: int, percent: int = 0) -> DataFrame:
     """``set_id, part``: sets that the values of ``by`` in one partition connect have one ``part``.
 
-    The parts connect the same sets as those values, with far fewer rows.
+    The parts connect the same sets as those values, with far fewer rows.  With ``percent`` a value
+    connects only sets whose ``n_shingles`` allow links.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        ids, sets = np.unique(np.concatenate([r[:, 0] for r in rows] or [np.zeros(0, np.int64)]), return_inverse=True)
-        shingles = np.unique(np.concatenate([r[:, 1] for r in rows] or [np.zeros(0, np.int64)]), return_inverse=True)[1]
+        columns = [[column.to_numpy() for column in batch.columns] for batch in batches]
+        own, values, sizes = (np.concatenate(c) for c in zip(*columns)) if columns else (np.zeros(0, np.int64),) * 3
+        ids, sets = np.unique(own, return_inverse=True)
+        shingles = _alike(values, sizes, percent)
         label, before = np.arange(len(ids)), None
         while before is None or (label != before).any():
             before = label.copy()
@@ -156,7 +175,8 @@ def _joined(pairs: DataFrame, by: str, partitions: int) -> DataFrame:
         parts = ta.mix(ids[label[several]].view(np.uint64) + partition)
         yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(parts.view(np.int64))], ["set_id", "part"])
 
-    return pairs.repartition(partitions, by).mapInArrow(run, "set_id long, part long")
+    sizes = F.col("n_shingles") if percent else F.lit(0).cast("long")
+    return pairs.select("set_id", by, sizes).repartition(partitions, by).mapInArrow(run, "set_id long, part long")
 
 
 class _Forest:
@@ -238,18 +258,19 @@ def _search(groups: DataFrame, percent: int) -> DataFrame:
     return groups.groupBy("_group", "_row", "_column").applyInArrow(run, "set_id long, part long")
 
 
-def _with_groups(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal the sets to groups of about ``GROUP_ROWS``.
+def _with_groups(sets: DataFrame, components: DataFrame, room: int) -> DataFrame:
+    """Deal the sets to groups with about ``room`` shingles at most, however long the texts are.
 
     Small components share a group; a large one is cut into blocks, and each two of its
     blocks meet in a group of their own.
     """
-    sizes = components.groupBy("component").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    sizes = sizes.checkpoint()
-    rows = sizes.where(F.col("_n") <= GROUP_ROWS).agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    large, blocks = F.col("_n") > GROUP_ROWS, F.ceil(2 * F.col("_n") / GROUP_ROWS).cast("int")
+    held = components.join(sets.select("set_id", "n_shingles"), "set_id")
+    sizes = held.groupBy("component").agg(F.sum("n_shingles").alias("_n"), F.count("*").alias("_sets"))
+    sizes = sizes.where(F.col("_sets") > 1).select("component", "_n").checkpoint()
+    small = sizes.where(F.col("_n") <= room).agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    large, blocks = F.col("_n") > room, F.ceil(2 * F.col("_n") / room).cast("int")
     block = F.when(large, F.pmod(F.xxhash64("set_id"), blocks)).otherwise(0).cast("int")
-    group = F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(rows // GROUP_ROWS + 1)))
+    group = F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(2 * small // room + 1)))
     others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != F.col("_block"))
     dealt = sets.join(components.join(sizes, "component"), "set_id").withColumn("_block", block)
     return dealt.select(
@@ -293,9 +314,9 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     sets = spark.read.parquet(f"{folder}/sets")
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    near = _joined(_prefixes(sets, _slot_counts(sets), percent), "shingle", partitions)
+    near = _joined(_prefixes(sets, _slot_counts(sets), percent), "shingle", partitions, percent)
     met = connected_components(_joined(near, "part", -(-partitions // 8)), "set_id", "part")
-    parts = _search(_with_groups(sets, met), percent)
+    parts = _search(_with_groups(sets, met, GROUP_SHINGLES), percent)
     linked = connected_components(parts, "set_id", "part").join(classes, "set_id")
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("_smallest"))
     linked = linked.join(smallest, "component").select("set_id", "component", "_smallest")

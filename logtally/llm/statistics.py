@@ -13,6 +13,7 @@ from logtally.llm import textarrays as ta
 
 SYMBOLS = "#*$%&|<>"
 PHRASE_WORDS = 5
+ROWS_OUT = 1000
 
 COUNTS = (
     "n_words",
@@ -156,6 +157,8 @@ def with_text_columns(docs: DataFrame, fields: list[T.StructField], compute, tex
             new = compute(batch.column(batch.schema.get_field_index(text)))
             added = [new[n] if isinstance(new[n], pa.Array) else pa.array(new[n]) for n in names]
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, *added], [*(f.name for f in kept), *names])
+            whole = pa.RecordBatch.from_arrays([*columns, *added], [*(f.name for f in kept), *names])
+            for at in range(0, len(whole), ROWS_OUT):
+                yield whole.slice(at, ROWS_OUT)
 
     return docs.mapInArrow(run, T.StructType([*kept, *fields]))

@@ -217,15 +217,15 @@ def _components(texts, size, percent):
     return {i: (len(s), label[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("group_rows", [2000, 6])
-def test_linked_documents_match_all_pairs(spark, docs, texts, empty, monkeypatch, group_rows):
-    monkeypatch.setattr(shingle_join, "GROUP_ROWS", group_rows)
+@pytest.mark.parametrize("room", [1 << 20, 900])
+def test_linked_documents_match_all_pairs(spark, docs, texts, empty, monkeypatch, room):
+    monkeypatch.setattr(shingle_join, "GROUP_SHINGLES", room)
     found = shingle_join.link_documents(docs, work_path(spark, "test-join"), 4, 85).collect()
     want = _components(texts, 4, 85)
     assert len(found) == 83 and {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
     kept = [r["doc_id"] for r in shingle_join.keep_one_of_each(docs, work_path(spark, "test-join"), 4, 85).collect()]
     assert sorted(kept) == sorted({c for _, c in want.values()})
-    if group_rows == 2000:
+    if room > 900:
         assert shingle_join.link_documents(empty, work_path(spark, "test-join")).count() == 0
 
 
