@@ -108,22 +108,20 @@ def grouped_report(df: DataFrame, key: str = "k", value: str = "v",
                    num_files: int | None = None) -> DataFrame:
     """Report lines: each key's ``key TAB value`` rows in value order, then a trailer.
 
-    One trailer row per distinct key is unioned with the data rows and the union
-    is sorted by (key, is_trailer, value).  The range exchange splits on the key
-    alone, so every key's lines stay contiguous in one output file.  No group is
-    ever collected into a list.
+    The range exchange splits on the key alone, so every key's lines stay contiguous in one
+    output file.  A key's last row brings the trailer with it: the window that finds it uses
+    the same exchange and sort, and the rows are read and moved once.  No group is ever
+    collected into a list.
     """
-    rows = df.select(
-        F.col(key).alias("_k"), F.lit(0).alias("_flag"), F.col(value).alias("_v"),
-        F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string")).alias("line"),
-    )
-    trailers = df.select(F.col(key).alias("_k")).distinct().select(
-        "_k", F.lit(1).alias("_flag"), F.lit(None).cast("bigint").alias("_v"),
-        F.lit(TRAILER).alias("line"),
-    )
-    both = rows.unionByName(trailers)
-    ranged = both.repartitionByRange(num_files, "_k") if num_files else both.repartitionByRange("_k")
-    return ranged.sortWithinPartitions("_k", "_flag", "_v")
+    from pyspark.sql.window import Window
+
+    rows = df.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
+    ranged = rows.repartitionByRange(num_files, "_k") if num_files else rows.repartitionByRange("_k")
+    is_last = F.lead(F.lit(1)).over(Window.partitionBy("_k").orderBy("_v")).isNull()
+    line = F.concat("_k", F.lit("\t"), F.col("_v").cast("string"))
+    lines = ranged.select("_k", "_v", line.alias("_line"), is_last.alias("_last"))
+    ending = F.when(F.col("_last"), F.array("_line", F.lit(TRAILER))).otherwise(F.array("_line"))
+    return lines.select(F.explode(ending).alias("line"))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[str | Column], name: str = "pos") -> DataFrame:

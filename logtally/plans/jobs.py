@@ -7,7 +7,8 @@ with ``on_malformed='skip'`` they are left out and, when a quarantine path is
 given, written there for inspection.
 
 Text outputs replace their folder on each run, and a job refuses to write
-into (or over) a folder it reads.
+into (or over) a folder it reads.  It looks at the rows it was given before it
+does anything else, because later steps no longer know where these came from.
 """
 
 from __future__ import annotations
@@ -72,11 +73,11 @@ def distinct_users_job(lines: DataFrame, output: str, on_malformed: str = "fail"
     A whitespace-only line has no user: it fails the job, or in skip mode is
     left out and written to ``quarantine`` with its ``line_id``.
     """
+    guard_output(lines.sparkSession, output, inputs, lines)
     lines = _lines_with_id(lines)
     if on_malformed == "skip":
         bad = lines.filter(~has_fields("line", 1)).select("line_id", "line")
         write_quarantine(bad, quarantine, inputs)
-    guard_output(lines.sparkSession, output, inputs, lines)
     users = ct.distinct_users(al.user_names(lines, on_malformed=on_malformed)).checkpoint()
     sink_delimited_text(users, output, ["user_name"], inputs=inputs)
     return users
@@ -90,6 +91,7 @@ def login_counts_job(lines: DataFrame, output: str, action: str = "login",
     The count is the 32-bit key and the user the text value; a count beyond 32
     bits fails the job.  An earlier output is replaced once the new one is complete.
     """
+    guard_output(lines.sparkSession, output, inputs, lines)
     lines = _lines_with_id(lines)
     if on_malformed == "skip":
         write_quarantine(al.too_few_fields(lines).select("line_id", "line"), quarantine, inputs)
@@ -121,6 +123,7 @@ def login_leaderboard_job(lines: DataFrame, output: str, action: str = "login",
     lines so the files read in name order give the ranking.  Returns
     ``user_name, cnt, pos``.
     """
+    guard_output(lines.sparkSession, output, inputs, lines)
     if on_malformed == "skip":
         bad = al.too_few_fields(_lines_with_id(lines)).select("line_id", "line")
         write_quarantine(bad, quarantine, inputs)
@@ -136,6 +139,7 @@ def sort_login_counts_asc_job(count_lines: DataFrame, output: str, on_malformed:
 
     ``count_lines`` holds ``user count`` text lines or typed (count, user) pairs.
     """
+    guard_output(count_lines.sparkSession, output, inputs, count_lines)
     if "cnt" in count_lines.columns:
         parsed = count_lines.select("user_name", F.col("cnt").cast("bigint").alias("cnt"))
     else:
@@ -155,6 +159,7 @@ def total_sort_desc_job(pairs: DataFrame, output: str, num_shards: int = 2,
     within a file rows are ordered by count, then user.  Returns
     ``user_name, cnt, pos, shard``.
     """
+    guard_output(pairs.sparkSession, output, inputs, pairs)
     rows = pairs.select("user_name", F.col("cnt").cast("bigint").alias("cnt"))
     sharded = od.range_sorted_shards(rows, "cnt", num_shards, descending=True,
                                      tie_break=[F.col("user_name").asc()])
@@ -171,6 +176,7 @@ def secondary_sort_report_job(kv_lines: DataFrame, output: str, on_malformed: st
     Every key's lines sit contiguously in one output file.  Returns
     ``line, pos`` with pos the 1-based line number of the whole report.
     """
+    guard_output(kv_lines.sparkSession, output, inputs, kv_lines)
     if on_malformed == "skip":
         write_quarantine(kv.kv_quarantine(kv_lines), quarantine, inputs)
     values = kv.kv_values(kv_lines, on_malformed=on_malformed)
