@@ -132,6 +132,13 @@ def normalize_token(tokens: pd.Series) -> pd.Series:
     return tokens.map(lambda t: unicodedata.normalize("NFC", t).lower().strip(punct))
 
 
+def _raw_tokens(lines: DataFrame, *keep: str) -> DataFrame:
+    """``raw`` tokens between Unicode white space, without byte-order marks."""
+    cleaned = lines.select(*keep, F.regexp_replace("line", "\ufeff", "").alias("line"))
+    raw = cleaned.select(*keep, F.explode(F.split("line", UNICODE_WS + "+", -1)).alias("raw"))
+    return raw.filter(F.length("raw") > 0)
+
+
 def normalized_word_count(lines: DataFrame) -> DataFrame:
     """Word counts after NFC, lower-casing and punctuation stripping.
 
@@ -139,12 +146,32 @@ def normalized_word_count(lines: DataFrame) -> DataFrame:
     (the vocabulary, not the corpus) go through the Python normalizer, and
     their counts are summed per normalized word.
     """
-    cleaned = lines.select(F.regexp_replace("line", "\ufeff", "").alias("line"))
-    raw = cleaned.select(F.explode(F.split("line", UNICODE_WS + "+", -1)).alias("raw"))
-    raw_counts = raw.filter(F.length("raw") > 0).groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
+    raw_counts = _raw_tokens(lines).groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
     normed = raw_counts.select(normalize_token("raw").alias("word"), "n")
     return (
         normed.filter(F.length("word") > 0)
         .groupBy("word")
         .agg(F.sum("n").cast("long").alias("cnt"))
     )
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``file_name, rank, word, occurrences, files, score``.
+
+    Words are those of ``normalized_word_count``.  The score is a word's occurrences in the
+    file times the logarithm of all files over those with the word, rounded to 6 decimals;
+    words of score 0 are left out and ties go by word.  Raw tokens are counted per file
+    before they are normalized, and each partition forwards at most ``k`` words of a file.
+    """
+    from pyspark.sql.window import Window
+
+    total = lines.select("file_name").distinct().count()
+    raw = _raw_tokens(lines, "file_name").groupBy("file_name", "raw").agg(F.count(F.lit(1)).alias("n"))
+    normed = raw.select("file_name", normalize_token("raw").alias("word"), "n").filter(F.length("word") > 0)
+    held = normed.groupBy("file_name", "word").agg(F.sum("n").cast("long").alias("occurrences")).checkpoint()
+    files = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("occurrences") * F.log(F.lit(float(total)) / F.col("files")), 6)
+    scored = held.join(files, "word").withColumn("score", score).filter(F.col("score") > 0)
+    best = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("file_name", "rank", "word", "occurrences", "files", "score")
