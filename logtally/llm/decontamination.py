@@ -189,5 +189,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a benchmark passage, all columns kept; a null ``doc_id`` is one id."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
+    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    return rows.join(leaking, F.col("id").eqNullSafe(F.col("leaking")), "left_anti").select("row.*")

@@ -84,7 +84,8 @@ def drop_repeated_lines(
     """Remove lines that many documents have, but for the copy in the largest ``doc_id``.
 
     All copies of the line within that document stay.  ``text`` becomes the other lines
-    joined by line feeds; ``n_lines`` counts the lines before and ``n_dropped`` those removed.
+    joined by line feeds; ``n_lines`` counts the lines before and ``n_dropped`` those removed,
+    in place of any columns of these names.  All other columns stay.
     A null or empty text is one empty line.  Documents without a ``doc_id`` neither count
     nor lose lines; rows that share a ``doc_id`` are one document.  Working tables go to
     ``folder``, a new one that all executors reach.
@@ -107,12 +108,13 @@ def drop_repeated_lines(
     lines = _lines(F.col("text"))
     stays = lambda line: ~F.array_contains("_surplus", F.md5(line_key(line).cast("binary")))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", "text")
     kept = F.when(F.col("_surplus").isNull(), lines).otherwise(F.filter(lines, stays))
     return (
-        docs.join(surplus, F.col("doc_id") == F.col("_doc"), "left")
-        .select(*others, F.size(lines).cast("long").alias("n_lines"), kept.alias("_kept"))
+        rows.join(surplus, F.col("doc_id") == F.col("_doc"), "left")
+        .select("row", F.size(lines).cast("long").alias("n_lines"), kept.alias("_kept"))
         .select(
-            *others,
+            "row.*",
             F.array_join("_kept", "\n").alias("text"),
             "n_lines",
             (F.col("n_lines") - F.size("_kept")).alias("n_dropped"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html as markup
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,11 +48,12 @@ BESIDES = frozenset(
     "links list main outer page panel post posts primary right row secondary section site slot top unit wrap wrapper".split()
 )
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?=[a-zA-Z/!])[^<>]*\Z",
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?:(script|style|noscript|template|iframe|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)"
+    r"|(/?)([a-zA-Z][^\s/<>]*)|[!?])",
     re.S | re.I,
 )
+_EDGE = re.compile("[>\"']")
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -71,6 +73,47 @@ def _furniture(attributes: str) -> set[str]:
     return found
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of each tag; comments, scripts and the like have no name.
+
+    A tag ends at the first ``>`` outside quotes.  Where one has no end, the quotes and ends
+    looked at are remembered, so that no other tag goes the same way again and the time
+    grows with the length of the page, however badly it is formed.
+    """
+    edges = [m.start() for m in _EDGE.finditer(page)]
+    last_end, futile, at = page.rfind(">"), set(), 0
+
+    def end_of_tag(place: int) -> int:
+        passed = []
+        while (i := bisect_left(edges, place)) < len(edges) and i not in futile:
+            if page[edges[i]] == ">":
+                return edges[i] + 1
+            passed.append(i)
+            place = page.find(page[edges[i]], edges[i] + 1) + 1
+            if not place:
+                break
+        futile.update(passed)
+        return 0
+
+    while (start := page.find("<", at)) >= 0:
+        found = _MARKUP.match(page, start)
+        at = start + 1
+        if not found and page[at : at + 1] != "/":
+            continue
+        slash, name = (found[2], found[3]) if found and found[3] else ("", "")
+        if name:
+            end = end_of_tag(found.end())
+        elif found and found.end() > start + 2:
+            end = found.end()
+        else:
+            end = page.find(">", at) + 1 if found and start < last_end else 0
+        if not end and start > last_end and page[at] != "?" and page.find("<", at) < 0:
+            end, name = len(page), ""
+        if end:
+            yield start, end, slash, name.lower(), page[found.end() : end - 1] if name else ""
+            at = end
+
+
 def page_blocks(page: str | None) -> list[tuple[str, int]]:
     """Text blocks in page order, each ``DROPPED`` (page furniture), ``ARTICLE`` or ``OPEN``.
 
@@ -82,6 +125,7 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
     blocks: list[tuple[str, int]] = []
     held: list[str] = []
     stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
     kind, at, page = OPEN, 0, page or ""
 
     def close_block() -> None:
@@ -90,31 +134,31 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
         if text:
             blocks.append((text, kind))
 
-    for tag in _TAG.finditer(page):
-        held.append(page[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for start, end, slash, name, attributes in _tags(page):
+        held.append(page[at:start])
+        at = end
         if not name:
             continue
         if name in BLOCKS:
             close_block()
         elif name == "br":
             held.append(" ")
-        if tag[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    if name not in BLOCKS and any(open_name in BLOCKS for open_name, _ in stack[depth:]):
-                        break
-                    kind = stack[depth][1]
-                    del stack[depth:]
-                    break
-        elif name not in VOID and not tag[4].endswith("/"):
+        if slash:
+            depth = len(stack) - 1 if opened[name] else -1
+            while depth >= 0 and stack[depth][0] != name and (name in BLOCKS or stack[depth][0] not in BLOCKS):
+                depth -= 1
+            if depth >= 0 and stack[depth][0] == name:
+                kind = stack[depth][1]
+                opened.subtract(open_name for open_name, _ in stack[depth:])
+                del stack[depth:]
+        elif name not in VOID and not attributes.endswith("/"):
             if name == "p" and stack and stack[-1][0] == "p":
                 kind = stack.pop()[1]
+                opened["p"] -= 1
             inner, around = kind, kind in (OPEN, IN_FORM, IN_LAYOUT)
             if name in MAIN and around:
                 inner = ARTICLE if kind == OPEN or name == "main" else INNER_ARTICLE
-            marks = set() if name in HEADINGS or name in ("html", "body", *MAIN) else _furniture(tag[4])
+            marks = set() if name in HEADINGS or name in ("html", "body", *MAIN) else _furniture(attributes)
             if name in OUTSIDE or (name == "header" and around) or marks:
                 if name not in BLOCKS and inner != DROPPED:
                     close_block()
@@ -123,6 +167,7 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
                 else:
                     inner = IN_LAYOUT if around and name not in OUTSIDE and name != "header" and marks <= LAYOUT else DROPPED
             stack.append((name, kind))
+            opened[name] += 1
             kind = inner
     held.append(page[at:])
     close_block()
@@ -268,16 +313,19 @@ def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
 
     A null or empty page has an empty text.  Pages with a null or odd URL have no neighbours.
     Pages of a host with the same text count as one page, under the first of their paths, when
-    pages are compared.  Working tables
-    go to ``folder``, a new one that all executors reach.
+    pages are compared.  All other columns and repeated rows stay, an existing ``text`` is
+    replaced, and an empty table stays empty.  Working tables go to ``folder``, a new one that
+    all executors reach.
     """
+    names = [c for c in pages.columns if c not in ("html", "text")]
+    pages = pages.select(F.struct(*names).alias("row"), "url", "html")
     host = F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    hosted = pages.drop("text").withColumn("_host", host)
+    hosted = pages.withColumn("_host", host)
     hashed = _block_hashes(hosted.withColumn("_path", path).where("_host != ''"))
     hashed = hashed.groupBy("_key", "_host").agg(F.min("_path").alias("_path"), F.first("blocks").alias("blocks"))
     shared = _shared_blocks(_numbered(hashed, f"{folder.rstrip('/')}/blocks"))
     stays = lambda block: block["place"].isNull() | ~F.coalesce(F.array_contains("_shared", block["place"]), F.lit(False))
     kept = F.transform(F.filter("_blocks", stays), lambda block: block["text"])
-    joined = _own_blocks(hosted).join(shared, "_key", "left")
-    return joined.withColumn("text", F.array_join(kept, "\n")).drop("_key", "_blocks", "_shared")
+    joined = _own_blocks(hosted.drop("url")).join(shared, "_key", "left")
+    return joined.select("row", F.array_join(kept, "\n").alias("text")).select("row.*", "text")

@@ -343,5 +343,6 @@ def keep_one_of_each(docs: DataFrame, folder: str, size: int = 5, percent: int =
     first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_kept")
     kept = linked.where("component is not null").groupBy("component").agg(first).select("_kept")
     kept = kept.unionByName(linked.where("component is null").select(F.col("row_key").alias("_kept"))).distinct()
-    found = docs.withColumn("_row_key", row_key()).join(kept, F.col("_row_key") == F.col("_kept"), "left_semi")
-    return found.dropDuplicates(["_row_key"]).drop("_row_key")
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("_row_key"))
+    found = rows.join(kept, F.col("_row_key") == F.col("_kept"), "left_semi")
+    return found.dropDuplicates(["_row_key"]).select("row.*")

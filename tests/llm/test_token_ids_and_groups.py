@@ -1,6 +1,7 @@
-"""Token ids of odd white space, and the size of similarity search groups, over made-up rows."""
+"""Token ids of odd white space, similarity search groups, clashing columns and broken pages, over made-up rows."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logtally.llm import shingle_join, textarrays, tokenizing
+from logtally.llm import decontamination, line_dedup, page_text, shingle_join, textarrays, tokenizing
+from logtally.session import work_path
 
 
 @pytest.mark.parametrize("name", [tokenizing.WORD_TOKENIZER, tokenizing.BYTE_TOKENIZER])
@@ -43,3 +45,30 @@ def test_search_groups_are_bounded_by_shingles_and_keep_every_meeting(spark):
     for r in components.collect():
         members.setdefault(r["component"], []).append(r["set_id"])
     assert all(frozenset((a, b)) in together for m in members.values() if len(m) > 1 for a in m for b in m)
+
+
+def test_columns_with_working_names_stay(spark):
+    names = ["_surplus", "_doc", "_kept", "_row_key", "_leaking", "row", "id", "_host", "_key", "_blocks", "_shared", "others"]
+    said = "This line of more than forty characters stands in every document."
+    docs = spark.createDataFrame([(i, f"{said}\n{i}") for i in range(6)], "doc_id long, text string")
+    docs = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names))
+    benchmark = spark.createDataFrame([(1, "nothing that any of the documents has in it at all")], "item_id long, text string")
+    pages = docs.select("*", F.lit("http://d.example/a").alias("url"), F.col("text").alias("html"))
+    for result, count in [
+        (line_dedup.drop_repeated_lines(docs, work_path(spark, "test-names")), 6),
+        (shingle_join.keep_one_of_each(docs, work_path(spark, "test-names"), percent=70), 1),
+        (decontamination.drop_leaking(docs, benchmark), 6),
+        (page_text.extract_main_text(pages, work_path(spark, "test-names")), 6),
+    ]:
+        rows = result.collect()
+        assert len(rows) == count and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
+def test_tags_without_an_end_take_time_in_proportion():
+    def seconds(size, piece):
+        start = time.process_time()
+        page_text.page_blocks(piece * (size // len(piece)))
+        return time.process_time() - start
+
+    for piece in ("<a ", '<a "', "<a '\"", "<!x", "<a", "<b></i>"):
+        assert seconds(1 << 19, piece) < 8 * (seconds(1 << 17, piece) + 0.05)
