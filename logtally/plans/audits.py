@@ -5,20 +5,25 @@ As in ``reports``, an upper-case constant next to a report holds DuckDB SQL for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import access_log as al
+from logtally.operators import accounts as ac
 from logtally.operators import audits as au
 from logtally.operators import corpus as cp
 from logtally.operators import counts as ct
 from logtally.operators import kv
+from logtally.operators import networks as nt
 from logtally.operators import privacy as pr
+from logtally.operators import spelling as sp
 from logtally.plans.sql_fragments import KV_PARSED, LOGIN_COUNTS, PARSED_ACCESS
-from logtally.session import written
+from logtally.session import work_path, written
 from logtally.sources.tables import read_table
+from logtally.sources.textfiles import sink_overwrite
 
 
 def _records(spark: SparkSession, d: str, *columns: str) -> DataFrame:
@@ -132,3 +137,53 @@ placed AS (SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY v) AS i, coun
            FROM kv_typed WHERE v IS NOT NULL AND reason IS NULL)
 SELECT k, n, CAST((min(v)::DECIMAL(38,1) + max(v)::DECIMAL(38,1)) * 0.5 AS DECIMAL(20,1)) AS median
 FROM placed WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY k, n"""
+
+
+def stolen_account_signs_job(spark: SparkSession, d: str) -> DataFrame:
+    """Password resets soon followed by a login from an address new to the user."""
+    return written(ac.stolen_account_signs(_records(spark, d, "user_name", "action", "ip", "event_time")), "stolen-accounts")
+
+
+STOLEN_ACCOUNT_SIGNS_JOB_SQL = f"""
+WITH {PARSED_ACCESS},
+timed AS (SELECT * FROM records WHERE event_time IS NOT NULL),
+pairs AS (
+  SELECT r.user_name, r.line_id AS reset_line_id, r.event_time AS reset_time,
+         l.line_id AS login_line_id, l.event_time AS login_time, l.ip AS login_ip
+  FROM timed r JOIN timed l ON l.user_name = r.user_name AND (l.event_time, l.line_id) > (r.event_time, r.line_id)
+    AND l.event_time <= r.event_time + INTERVAL 24 HOUR
+  WHERE r.action = 'password_reset' AND l.action = 'login' AND l.ip IS NOT NULL
+    AND EXISTS (SELECT 1 FROM timed b WHERE b.user_name = r.user_name AND b.ip IS NOT NULL
+                AND (b.event_time, b.line_id) < (r.event_time, r.line_id))
+    AND NOT EXISTS (SELECT 1 FROM timed b WHERE b.user_name = r.user_name AND b.ip = l.ip
+                    AND (b.event_time, b.line_id) < (r.event_time, r.line_id))
+)
+SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY reset_line_id ORDER BY login_time, login_line_id) = 1"""
+
+
+def busy_networks_job(spark: SparkSession, d: str) -> DataFrame:
+    """Addresses and networks with at least a thousandth of the traffic, to set rate limits."""
+    return written(nt.busy_networks(_records(spark, d, "ip")), "busy-networks")
+
+
+def misspelled_words_job(spark: SparkSession, d: str) -> DataFrame:
+    """Rare words of the corpus one typing slip away from a much more frequent word."""
+    lines = cp.corpus_lines(read_table(spark, d, "text_lines"), distinct=True)
+    return written(sp.misspelled_words(cp.normalized_word_count(lines)), "misspelled-words")
+
+
+def user_erasure_job(spark: SparkSession, d: str, names: Sequence[str], output: str | None = None) -> DataFrame:
+    """Write the log and the stored counts to ``output`` without the rows about ``names``; returns the receipt.
+
+    The tables in ``d`` stay as they are until the caller replaces them, so a run that stops
+    loses nothing and the next one writes its tables anew.  Run over ``output`` with the same
+    names, the receipt is empty.
+    """
+    output = output or work_path(spark, "erased")
+    receipts = []
+    for name in ("access_lines", "count_lines", "count_records"):
+        table = read_table(spark, d, name, spread=False)
+        about = ac.about_users(table, names)
+        sink_overwrite(table.where(~about), f"{output}/{name}.parquet", lambda w, path: w.parquet(path), inputs=[d])
+        receipts.append(ac.erasure_receipt(table, name, about))
+    return written(reduce(DataFrame.unionByName, receipts), "erasure-receipt")

@@ -24,6 +24,7 @@ CASES = {
     "hourly_traffic_check": (a.hourly_traffic_check, a.HOURLY_TRAFFIC_CHECK_SQL),
     "stored_count_reconciliation_job": (a.stored_count_reconciliation_job, a.STORED_COUNT_RECONCILIATION_JOB_SQL),
     "lookalike_user_names": (a.lookalike_user_names, a.LOOKALIKE_USER_NAMES_SQL),
+    "stolen_account_signs_job": (a.stolen_account_signs_job, a.STOLEN_ACCOUNT_SIGNS_JOB_SQL),
     "key_value_medians": (a.key_value_medians, a.KEY_VALUE_MEDIANS_SQL),
 }
 
