@@ -34,7 +34,7 @@ def _run_stream(spark, a) -> None:
         started = st.start_login_counts(lines, a.output, a.quarantine or a.output + "_quarantine",
                                         a.checkpoint, action=a.action, once=a.once)
     elif a.job == "stream-windowed-counts":
-        started = [st.start_windowed_action_counts(lines, a.output, a.checkpoint, once=a.once)]
+        started = st.start_windowed_action_counts(lines, a.output, a.checkpoint, once=a.once)
     else:
         started = [st.start_dedup_lines(lines, a.output, a.checkpoint, once=a.once)]
     for q in started if isinstance(started, list) else [started]:
