@@ -41,8 +41,11 @@ def user_features(records: DataFrame) -> DataFrame:
 
 
 def activity_clusters(records: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """``user_name, cluster`` plus the features the clusters were built from."""
-    feats = user_features(records)
+    """``user_name, cluster`` plus the features the clusters were built from.
+
+    The features are checkpointed: scaling and every step of k-means read them.
+    """
+    feats = user_features(records).checkpoint()
     inputs = ["log_records", "login_share", "actions", "ips"] + [f"hours_{b}" for b in range(HOUR_BUCKETS)]
     vec = VectorAssembler(inputCols=inputs, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)

@@ -145,7 +145,9 @@ def dense_rank_desc(df: DataFrame, col: str, name: str = "rnk",
     distributed sort) and joined back.  For per-user counts the number of
     distinct values is at most sqrt(2 * total), and the join broadcasts the
     ranked values only when their counted size is under ``broadcast_limit``.
+    ``df`` is checkpointed, as both sides of the join read it.
     """
+    df = df.checkpoint()
     values = df.select(col).distinct()
     ranked = attach_positions(values.orderBy(F.col(col).desc()), name=name)
     n_values = ranked.count()

@@ -1,19 +1,15 @@
 """One-pass, small-memory estimates: distinct counts, heavy hitters, quantiles, range boundaries.
 
-Distinct counts use Spark's HyperLogLog aggregates, whose partial states merge
-across partitions.  Heavy hitters use Misra-Gries summaries: each partition
-keeps at most ``capacity`` counters, and the summaries add up to estimates that
-undercount by at most N / (capacity + 1).
+Distinct counts use Spark's HyperLogLog aggregates and heavy hitters its sketch of
+frequent items; the partial states of both merge across partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> DataFrame:
@@ -29,51 +25,20 @@ def approx_distinct_by(df: DataFrame, key: Column | str, col: str, name: str,
     )
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _misra_gries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            vc = pdf["item"].value_counts(dropna=False)
-            seen += int(vc.sum())
-            counters = counters.add(vc, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = int(counters.nlargest(capacity + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({
-            "item": list(counters.index) + [None],
-            "cnt": [int(c) for c in counters.to_numpy()] + [seen],
-            "is_total": [False] * len(counters) + [True],
-        })
-    return run
-
-
 def heavy_hitters(items: DataFrame, col: str, report_share: float = 0.0075,
-                  capacity: int = 1000) -> DataFrame:
+                  capacity: int = 10_000) -> DataFrame:
     """Items whose estimated frequency is at least ``report_share`` of all items.
 
-    Each partition streams its Arrow batches through a Misra-Gries summary of
-    ``capacity`` counters (memory bounded by capacity + batch size); the
-    summaries, at most ``capacity`` rows per partition, are summed per item.
-    Estimates are low by at most N / (capacity + 1), so with the defaults an
-    item at 1% of N is always reported and none under 0.5% ever is.  Returns
-    ``item, cnt_est``.
+    Every task keeps a frequent-items sketch of about ``capacity`` counters, and the sketches
+    are merged, so memory stays bounded however many items there are.  An estimate is off by
+    at most 3.5 / ``capacity`` of all items: with the defaults an item at 1% is always
+    reported and none under 0.5% ever is.  Returns ``item, cnt_est``.
     """
-    summaries = (
-        items.select(F.col(col).alias("item"))
-        .mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-        .checkpoint(eager=True)
-    )
-    total = summaries.filter("is_total").agg(F.sum("cnt")).first()[0] or 0
-    merged = summaries.filter(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("cnt_est"))
-    return merged.filter(F.col("cnt_est") >= F.lit(report_share * total))
+    most = min(capacity, int(2 / report_share) + 1)
+    found = items.select(F.col(col).alias("item")).agg(
+        F.expr(f"approx_top_k(item, {most}, {capacity})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.explode("top").alias("t")).where(
+        F.col("t.count") >= report_share * F.col("total")).select("t.item", F.col("t.count").alias("cnt_est"))
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
