@@ -35,6 +35,7 @@ GROUP_SHINGLES = 3 << 19
 FREQUENCY_SLOTS = 1 << 20
 COUNTED_SHARE = 4
 SKIP_WEIGHT = 0.02
+LOOKED_UP_ROWS = 1 << 20
 
 
 def shingle_sets(texts: ta.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -258,6 +259,16 @@ def _search(groups: DataFrame, percent: int) -> DataFrame:
     return groups.groupBy("_group", "_row", "_column").applyInArrow(run, "set_id long, part long")
 
 
+def _looked_up(rows: DataFrame) -> DataFrame:
+    """``rows``, worked out and ready to join.
+
+    Every task gets up to ``LOOKED_UP_ROWS`` of them, so that the texts and shingles they are
+    joined with stay where they are.
+    """
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= LOOKED_UP_ROWS else rows
+
+
 def _with_groups(sets: DataFrame, components: DataFrame, room: int) -> DataFrame:
     """Deal the sets to groups with about ``room`` shingles at most, however long the texts are.
 
@@ -271,11 +282,12 @@ def _with_groups(sets: DataFrame, components: DataFrame, room: int) -> DataFrame
     large, blocks = F.col("_n") > room, F.ceil(2 * F.col("_n") / room).cast("int")
     block = F.when(large, F.pmod(F.xxhash64("set_id"), blocks)).otherwise(0).cast("int")
     group = F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(2 * small // room + 1)))
-    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != F.col("_block"))
-    dealt = sets.join(components.join(sizes, "component"), "set_id").withColumn("_block", block)
-    return dealt.select(
-        "set_id", "n_shingles", "shingles", group.alias("_group"), "_block",
-        F.explode(F.when(large, others).otherwise(F.array(F.lit(-1)))).alias("_other"),
+    dealt = components.join(sizes, "component").select(
+        "set_id", group.alias("_group"), block.alias("_block"), F.when(large, blocks).otherwise(0).alias("_blocks"))
+    others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: other != F.col("_block"))
+    return sets.join(_looked_up(dealt), "set_id").select(
+        "set_id", "n_shingles", "shingles", "_group", "_block",
+        F.explode(F.when(F.col("_blocks") > 0, others).otherwise(F.array(F.lit(-1)))).alias("_other"),
     ).select(
         "set_id", "n_shingles", "shingles", "_group",
         F.least("_block", "_other").alias("_row"), F.greatest("_block", "_other").alias("_column"),
@@ -308,6 +320,7 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
         .where(100 * F.coalesce("_alone", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
         .select(F.col("set_id").alias("_wanted"), F.col("first_doc").alias("doc_id"))
     )
+    open_sets = _looked_up(open_sets)
     texts = keyed.join(open_sets, keyed["doc_id"].eqNullSafe(open_sets["doc_id"])).select("_wanted", "text")
     found = _sets_of(texts, size, counted_only=False).where("_wanted = set_id")
     found.select("set_id", "n_shingles", "shingles").write.parquet(f"{folder}/sets")
@@ -339,10 +352,14 @@ def keep_one_of_each(docs: DataFrame, folder: str, size: int = 5, percent: int =
 
     Repeated rows are one document.  Texts without words link with nothing and all stay.
     """
-    linked = link_documents(docs, folder, size, percent)
-    first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_kept")
-    kept = linked.where("component is not null").groupBy("component").agg(first).select("_kept")
-    kept = kept.unionByName(linked.where("component is null").select(F.col("row_key").alias("_kept"))).distinct()
+    linked = link_documents(docs, folder, size, percent).groupBy("row_key").agg(
+        F.min("doc_id").alias("doc_id"), F.max("component").alias("component"), (F.count("*") > 1).alias("_repeated"))
+    first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_first")
+    several = linked.where("component is not null").groupBy("component").agg(first, F.count("*").alias("_n")).where("_n > 1")
+    marked = linked.join(several, "component", "left").select(
+        F.col("row_key").alias("_marked"), F.coalesce(F.col("row_key") != F.col("_first"), F.lit(False)).alias("_gone"), "_repeated")
+    marked = _looked_up(marked.where("_gone or _repeated"))
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("_row_key"))
-    found = rows.join(kept, F.col("_row_key") == F.col("_kept"), "left_semi")
-    return found.dropDuplicates(["_row_key"]).select("row.*")
+    rows = rows.join(marked, F.col("_row_key") == F.col("_marked"), "left")
+    repeated = rows.where("_repeated and not _gone").dropDuplicates(["_row_key"])
+    return rows.where("_marked is null").unionByName(repeated).select("row.*")

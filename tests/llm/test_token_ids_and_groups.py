@@ -72,3 +72,13 @@ def test_tags_without_an_end_take_time_in_proportion():
 
     for piece in ("<a ", '<a "', "<a '\"", "<!x", "<a", "<b></i>"):
         assert seconds(1 << 19, piece) < 8 * (seconds(1 << 17, piece) + 0.05)
+
+
+def test_texts_are_not_shuffled_to_drop_near_copies(spark):
+    said = "these words are made up for this test and are the same in many of its texts"
+    rows = [(i, f"{said} {i // 3}") for i in range(30)] + [(40, "alone"), (40, "alone"), (41, None), (41, None), (None, "x y"), (None, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    kept = shingle_join.keep_one_of_each(docs, work_path(spark, "test-copies"), 4, 85)
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "x y"), (0, f"{said} 0"), (40, "alone"), (41, None)}
+    assert kept.count() == 4
