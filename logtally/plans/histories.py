@@ -85,18 +85,18 @@ SELECT user_name, ip, event_time AS valid_from,
 def revise_daily_report(arrivals: DataFrame, table: str, day: datetime.date) -> None:
     """Add to ``table`` how the records that arrived on ``day`` change the days they are about.
 
-    ``arrivals`` has ``n`` records for each ``report_day, event_day, user_name``.  Earlier
-    revisions stay as they are, and so does ``day`` if it is there already.
+    ``arrivals`` has, for each ``report_day, event_day``, the ``new_records`` and the ``new_users``,
+    those without an earlier record of that ``event_day``.  Earlier revisions stay as they are,
+    and so does ``day`` if it is there already.
     """
     path = f"{table.rstrip('/')}/report_day={day.isoformat()}"
     if exists(arrivals.sparkSession, f"{path}/_SUCCESS"):
         return
     today = F.col("report_day") == F.lit(day)
     changed = arrivals.where(today).select("event_day").distinct()
-    users = arrivals.where(F.col("report_day") <= F.lit(day)).join(changed, "event_day", "left_semi").groupBy("event_day", "user_name").agg(
-        F.sum(F.when(today, F.col("n")).otherwise(0)).alias("new_records"), F.sum("n").alias("records"))
-    users.groupBy("event_day").agg(
-        F.sum("new_records").alias("new_records"), F.sum("records").alias("records"), F.count("user_name").alias("users"),
+    arrivals.where(F.col("report_day") <= F.lit(day)).join(changed, "event_day", "left_semi").groupBy("event_day").agg(
+        F.sum(F.when(today, F.col("new_records")).otherwise(0)).alias("new_records"),
+        F.sum("new_records").alias("records"), F.sum("new_users").alias("users"),
     ).coalesce(1).write.mode("overwrite").parquet(path)
 
 
@@ -109,10 +109,10 @@ def daily_report_revisions_job(spark: SparkSession, d: str, table: str | None =
     records = al.access_records(read_table(spark, d, "access_lines"), ("user_name", "event_time", "arrived_at"))
     dated = records.where("event_time is not null and arrived_at is not null").select(
         utc_day("arrived_at").alias("report_day"), utc_day("event_time").alias("event_day"), "user_name")
-    arrivals = dated.groupBy("report_day", "event_day", "user_name").agg(F.count(F.lit(1)).alias("n"))
-    stored = work_path(spark, "report-arrivals")
-    arrivals.hint("rebalance", "report_day").write.partitionBy("report_day").parquet(stored)
-    arrivals = spark.read.schema("event_day date, user_name string, n long, report_day date").parquet(stored)
+    users = dated.groupBy("event_day", "user_name", "report_day").agg(F.count(F.lit(1)).alias("n"))
+    earlier = F.lag("report_day").over(Window.partitionBy("event_day", "user_name").orderBy("report_day"))
+    arrivals = users.withColumn("is_new", earlier.isNull()).groupBy("report_day", "event_day").agg(
+        F.sum("n").alias("new_records"), F.count_if("is_new").alias("new_users")).checkpoint()
     for row in arrivals.select("report_day").distinct().orderBy("report_day").collect():
         revise_daily_report(arrivals, table, row.report_day)
     columns = "event_day date, new_records long, records long, users long, report_day date"

@@ -48,3 +48,11 @@ def test_report_revisions_match_sql_and_stay(spark, tables, scratch):
     files = sorted(got.inputFiles())
     again = h.daily_report_revisions_job(spark, tables, scratch)
     assert sorted(again.inputFiles()) == files and rows_of(again.collect()) == rows
+
+
+def test_a_revision_reads_one_row_for_each_day_of_arrival(spark, tables, scratch, monkeypatch):
+    read = []
+    revise = h.revise_daily_report
+    monkeypatch.setattr(h, "revise_daily_report", lambda arrivals, *rest: (read.append(arrivals), revise(arrivals, *rest)))
+    h.daily_report_revisions_job(spark, tables, scratch)
+    assert read[0].count() == read[0].select("report_day", "event_day").distinct().count()
