@@ -83,6 +83,16 @@ class Plan(NamedTuple):
         past, each = keys - self.keys[row], self.each[row]
         return self.sequences[row] + past // each, self.offsets[row] + past % each * lengths
 
+    def steps(self) -> pa.Table:
+        """The rows as a table; each is for ranks from ``_first`` to before ``_stop``."""
+        lengths, first = self.keys >> RANK_BITS, self.keys & (1 << RANK_BITS) - 1
+        stop = np.full(len(first), 1 << RANK_BITS)
+        same = lengths[1:] == lengths[:-1]
+        stop[:-1][same] = first[1:][same]
+        columns = [lengths, first, stop, self.sequences, self.offsets, self.each]
+        names = ["_length", "_first", "_stop", "_sequence", "_offset", "_each"]
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names)
+
 
 def plan_sequences(counts: dict[int, int], size: int) -> Plan:
     """Sequences of at most ``size`` for ``counts[length]`` pieces of each length."""
@@ -160,15 +170,12 @@ def pack_tightly(docs: DataFrame, tokenizer_file: str, folder: str, size: int =
     ranks = spark.read.schema(ranks.schema).parquet(f"{folder}/ranks")
     plan = plan_sequences({r["length"]: r["n"] for r in ranks.groupBy("length").agg(F.sum("held").alias("n")).collect()}, size)
 
-    kept = ["doc_id", "piece", "start", "length"]
-    schema = T.StructType(
-        [*(CUT[c] for c in kept), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), CUT["tokens"]]
+    held = pieces.join(ranks.drop("held"), ["part", "length"]).withColumn("rank", F.col("place") + F.col("before"))
+    steps = F.broadcast(spark.createDataFrame(plan.steps()))
+    here = (F.col("length") == F.col("_length")) & (F.col("rank") >= F.col("_first")) & (F.col("rank") < F.col("_stop"))
+    return held.join(steps, here).withColumn("past", F.col("rank") - F.col("_first")).select(
+        "doc_id", "piece", "start", "length",
+        F.expr("_sequence + past div _each").alias("sequence_id"),
+        F.expr("_offset + past % _each * length").alias("offset"),
+        "tokens",
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = plan.place(batch.column(3).to_numpy(), batch.column(4).to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *map(pa.array, found), batch.column(5)], schema.names)
-
-    ranked = pieces.join(ranks.drop("held"), ["part", "length"])
-    return ranked.select(*kept, (F.col("place") + F.col("before")).alias("rank"), "tokens").mapInArrow(run, schema)

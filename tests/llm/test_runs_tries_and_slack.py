@@ -167,3 +167,10 @@ def test_packed_pieces_hold_the_documents(spark):
     assert max(filled.values()) <= 256
     none = slack_packing.pack_tightly(docs.where(F.lit(False)), tokenizer_path(WORD_TOKENIZER), work_path(spark, "test-slack"))
     assert none.count() == 0
+
+
+def test_token_ids_pass_through_python_once(spark):
+    docs = spark.createDataFrame([(i, "made up text " * i) for i in range(40)], "doc_id long, text string")
+    packed = slack_packing.pack_tightly(docs, tokenizer_path(WORD_TOKENIZER), work_path(spark, "test-slack"), size=64)
+    assert "MapInArrow" not in packed._jdf.queryExecution().executedPlan().toString()
+    assert packed.agg(F.sum("length")).first()[0] == packed.agg(F.sum(F.size("tokens"))).first()[0]
