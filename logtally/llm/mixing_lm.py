@@ -203,6 +203,17 @@ def fit_mixer(grams: DataFrame) -> Mixer:
     return Mixer(singles, weights, refined)
 
 
+def most_used(rows: DataFrame, uses: str, most: int) -> pa.Table:
+    """The rows with the highest ``uses``, ``most`` of them at most and none without its equals.
+
+    How many rows there are of each number tells where to stop, so no others are collected.
+    """
+    sizes = rows.groupBy(uses).count().toArrow().sort_by([(uses, "descending")])
+    fit = int(np.searchsorted(np.cumsum(sizes["count"].to_numpy()), most, "right"))
+    least = sizes[uses][fit - 1].as_py() if fit else None
+    return rows.where(F.col(uses) >= F.lit(least)).toArrow()
+
+
 def gram_log2(grams: DataFrame, model: Mixer) -> DataFrame:
     """``gram``, ``uses`` and ``log2``, the log2 of the probability of each gram's last byte after the others."""
 
@@ -230,8 +241,9 @@ def spell(words: DataFrame, folder: str) -> tuple[DataFrame, float]:
     grams = spark.read.parquet(f"{folder}/grams")
     gram_log2(grams, fit_mixer(grams)).write.parquet(f"{folder}/gram_log2")
     known = spark.read.parquet(f"{folder}/gram_log2")
-    common = known.orderBy(F.desc("uses"), "gram").limit(COMMON_GRAMS).toPandas().sort_values("gram")
-    table = spark.sparkContext.broadcast((common["gram"].to_numpy(np.int64), common["log2"].to_numpy()))
+    common = most_used(known, "uses", COMMON_GRAMS).sort_by("gram")
+    keys = np.append(common["gram"].to_numpy(), np.iinfo(np.int64).max)
+    table = spark.sparkContext.broadcast((keys, np.append(common["log2"].to_numpy(), 0.0)))
     names = [c for c in words.columns if c != "word"]
     found_here = [T.StructField("log2", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))]
     schema = T.StructType([*(words.schema[c] for c in names), *found_here])
@@ -242,7 +254,7 @@ def spell(words: DataFrame, folder: str) -> tuple[DataFrame, float]:
             if not len(batch):
                 continue
             gram, word = _grams(batch.column(len(names)))
-            at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
+            at = np.searchsorted(keys, gram)
             hit = keys[at] == gram
             rare = np.concatenate(([0], np.cumsum(np.bincount(word[~hit], minlength=len(batch)))))
             rare = pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(gram[~hit]))
@@ -367,9 +379,9 @@ def score_texts(docs: DataFrame, training: Column, folder: str, language: str |
     schema = "hash long, n long, " + ", ".join(f"{field} double" for field in fields)
     spelled_words.select("hash", "log2", *counts).mapInArrow(score_words, schema).write.parquet(f"{folder}/scores")
     scores = spark.read.schema(schema).parquet(f"{folder}/scores")
-    common = scores.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas().sort_values("hash")
-    keys = np.append(common["hash"].to_numpy(np.int64), np.iinfo(np.int64).max)
-    values = np.column_stack((common["n"] > 0, common[fields])).astype(float)
+    common = most_used(scores, "n", COMMON_WORDS).sort_by("hash")
+    keys = np.append(common["hash"].to_numpy(), np.iinfo(np.int64).max)
+    values = np.column_stack((common["n"].to_numpy() > 0, *(common[field].to_numpy() for field in fields))).astype(float)
     table = spark.sparkContext.broadcast((keys, np.vstack((values, np.zeros((1, values.shape[1]))))))
     at_end = log_scores(per_language[:, None], np.array([end_log2]))
     at_end = [float(ends > 0), *(float(s[0]) for s in at_end)]

@@ -336,3 +336,9 @@ def test_held_out_accuracy_on_the_tables(spark, data_root):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     scores = queries.pairwise_quality_scores(spark, folder).where("held_out").join(labels, "doc_id")
     assert scores.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
+
+
+def test_only_the_most_used_rows_are_collected(spark):
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate([9, 7, 7, 3, 3, 3, 1])], "id long, n long")
+    for most, ids in [(0, []), (1, [0]), (2, [0]), (3, [0, 1, 2]), (5, [0, 1, 2]), (6, [0, 1, 2, 3, 4, 5]), (99, [*range(7)])]:
+        assert sorted(mixing_lm.most_used(rows, "n", most)["id"].to_pylist()) == ids
