@@ -1,15 +1,18 @@
 """A language model that mixes bit predictors, and its log-probability of every text.
 
-A word is spelled as bytes with an end mark, a byte as eight binary choices.  Each choice is
-predicted from four contexts, the last 1 to ``ORDERS`` bytes, by the bits seen there in
-training.  A logistic mixer combines the predictions; its weights are learned online,
-one set for each bit place and highest context that has been seen.  A last table corrects
-the mixed probability by what followed such probabilities before.
-
-Most words need no spelling: with the probability that a training token is not the only one
-of its kind, a token is drawn from the training counts, and otherwise it is spelled.  The
-counts are kept by language; a text's probability is the sum over the languages it may be in,
-so the language itself is never an input of a score.  Everything adds up to one.
+A text is read as running codes: its end and the most used words have codes of one byte, the
+next ``LONG_CODES`` words codes of two, and all other words share one code.  Such a word is then
+spelled as bytes with an end mark.  Every byte of either kind is eight binary choices.  Each
+choice is predicted from four contexts by the bits seen there in training: the last 1 to
+``ORDERS`` bytes of a word, or the language and the codes before.  A logistic mixer combines the
+predictions; its weights are learned online, one set for each bit place and highest context
+that has been seen.  A last table corrects the mixed probability by what followed such
+probabilities before.
+
+A word without a code that training has met need not be spelled: with the probability that
+such a training token is not the only one of its kind, it is drawn from the training counts.
+Codes and counts are kept by language; a text's probability is the sum over the languages it
+may be in, so the language itself is never an input of a score.  Nothing adds up to more than one.
 
 A byte's probability depends on its gram alone, the byte and the ``ORDERS`` before it.  The
 distinct grams are a Spark table that grows with the corpus, like the vocabulary; grams that
@@ -45,12 +48,29 @@ CELLS = 33
 PRIOR = 0.2
 RATE = 0.02
 PASSES = 4
-COMMON_WORDS = 1 << 17
-MERGED_BYTES = 16 << 20
+COMMON_SCORES = 1 << 18
 LANGUAGES = 8
+OTHER_CODE = 0
+END_CODE = 1
+SHORT_CODES = 126
+LONG_CODES = 128 << 8
+#: Set in grams of a code's second byte, above the language.
+SECOND = LANGUAGES << 8
+#: Second bytes tell apart only the codes below this one before them.
+NEAR_CODES = 8
+MERGED_BYTES = 16 << 20
 OWN_LANGUAGE = 0.97
 
 
+@dataclass(frozen=True)
+class Codes:
+    """Sorted hashes of words with codes of their own, and each code's first byte and second, if any."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+
+
 @dataclass(frozen=True)
 class Mixer:
     singles: np.ndarray
@@ -93,9 +113,13 @@ def write_grams(words: DataFrame, path: str) -> None:
     zero = F.lit(0).cast("long")
     end = words.sparkSession.range(1).select(F.lit(END_GRAM).alias("gram"), zero.alias("n"), zero.alias("uses"))
     grams = words.select("word", "n").mapInArrow(run, "gram long, n long, uses long").union(end)
-    grams = grams.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    _write_by_pair(grams.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), path)
+
+
+def _write_by_pair(grams: DataFrame, path: str) -> None:
+    """Write distinct grams, those that agree in the two bytes before the last in one row."""
     pair = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = grams.withColumn("pair", pair).repartition(parts, "pair").groupBy("pair")
     rows.agg(F.collect_list(F.struct("gram", "n", "uses")).alias("grams")).write.parquet(path)
 
@@ -326,6 +350,78 @@ def vocabulary(docs: DataFrame, language: Column, languages: int) -> DataFrame:
     return rows.groupBy("word", "hash").agg(*(F.sum(name).alias(name) for name in names[2:]))
 
 
+def _codes(words: pa.Table) -> Codes:
+    """Codes of words with a ``hash`` and ``n``; the most used have the shortest."""
+    words = words.sort_by([("n", "descending"), ("hash", "ascending")])
+    hashes, rank = words["hash"].to_numpy(), np.arange(len(words))
+    long = rank - SHORT_CODES
+    first = np.where(long < 0, rank + END_CODE + 1, 128 + (long >> 8))
+    order = np.argsort(hashes)
+    return Codes(hashes[order], first[order], (long & 255)[order])
+
+
+def _running_grams(found: ta.Spans, hashes: np.ndarray, texts: int, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of the code bytes of all texts, and the text each is in.
+
+    From the last byte on, a gram holds a token's first code byte, room for the language, the
+    codes of the two tokens before, and whether the third before has no short code; long codes
+    count as one there.  A second byte's gram holds it, the same room, its first byte and
+    roughly the token before.
+    Ends stand before a text's first token.
+    """
+    lengths = np.bincount(found.text, minlength=texts) + 1
+    ends = np.cumsum(lengths)
+    inside = np.ones(int(ends[-1]), bool)
+    inside[ends - 1] = False
+    at = np.searchsorted(codes.hashes, hashes)
+    own = np.append(codes.hashes, 0)[at] == hashes
+    own &= at < len(codes.hashes)
+    first = np.full(len(inside), END_CODE, np.int64)
+    first[inside] = np.where(own, np.append(codes.first, 0)[at], OTHER_CODE)
+    second = np.zeros(len(inside), np.int64)
+    second[inside] = np.append(codes.second, 0)[at]
+    place = np.arange(len(first)) - np.repeat(ends - lengths, lengths)
+    before = np.full((3, len(first)), END_CODE, np.int64)
+    for back in range(1, 4):
+        before[back - 1, back:] = np.where(place[back:] >= back, np.minimum(first[:-back], 128), END_CODE)
+    far = (before[2] == OTHER_CODE) | (before[2] == 128)
+    grams = first | before[0] << 16 | before[1] << 24 | far.astype(np.int64) << 32
+    text, long = np.repeat(np.arange(texts), lengths), np.flatnonzero(first >= 128)
+    seconds = second[long] | SECOND | first[long] << 16 | np.minimum(before[0, long], NEAR_CODES) << 24
+    return np.concatenate((grams, seconds)), np.concatenate((text, text[long]))
+
+
+def running_log2(docs: DataFrame, language: Column, languages: int, codes: Codes, folder: str) -> DataFrame:
+    """``gram``, ``uses`` and ``log2_0, log2_1, ...``, the log2 of the probability of each gram's code byte in each language.
+
+    ``language`` is as in ``vocabulary``.
+    """
+    names = ["gram", "uses", *(f"n_{k}" for k in range(languages))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch.column(1).fill_null(languages).to_numpy()
+            for texts in ta.text_slices(batch.column(0)):
+                grams, text = _running_grams(*_words(texts), len(texts), codes)
+                distinct, inverse = np.unique(grams, return_inverse=True)
+                cell = inverse * (languages + 1) + number[texts.first + text]
+                n = np.bincount(cell, minlength=len(distinct) * (languages + 1)).reshape(len(distinct), -1)
+                columns = [distinct, n.sum(1), *(n[:, k].copy() for k in range(languages))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
+
+    rows = docs.select("text", language.cast("int").alias("_language")).mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    rows = rows.groupBy("gram").agg(*(F.sum(name).alias(name) for name in names[1:]))
+    each = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"n_{k}").alias("n")) for k in range(languages))))
+    rows = rows.select("gram", "uses", each.alias("_of"))
+    in_language = F.col("gram").bitwiseOR(F.shiftleft(F.col("_of.k").cast("long"), 8)).alias("gram")
+    _write_by_pair(rows.select(in_language, F.col("_of.n").alias("n"), "uses"), f"{folder}/running")
+    grams = docs.sparkSession.read.parquet(f"{folder}/running")
+    found = gram_log2(grams, fit_mixer(grams)).withColumn("_k", F.shiftright("gram", 8).bitwiseAND(LANGUAGES - 1))
+    found = found.withColumn("gram", F.col("gram").bitwiseAND(~(SECOND - 256)))
+    own = (F.max(F.when(F.col("_k") == k, F.col("log2"))).alias(f"log2_{k}") for k in range(languages))
+    return found.groupBy("gram").agg(F.max("uses").alias("uses"), *own)
+
+
 def score_texts(docs: DataFrame, training: Column, folder: str, language: str | None = None) -> DataFrame:
     """Score every text by a model of the ``training`` rows (a null there means no).
 
@@ -355,38 +451,46 @@ def score_texts(docs: DataFrame, training: Column, folder: str, language: str |
     totals = words.where("n > 0").agg(F.count("*"), F.count(F.when(F.col("n") == 1, 1)), *map(total, counts)).first()
     tokens = np.array(totals[2:]) + per_language
     n_tokens, n_kinds = int(tokens.sum()), totals[0] + (ends > 0)
-    spelled = (totals[1] + (ends == 1) + 1) / (n_tokens + 2)
+    often = most_used(words.where("n > 1").select("hash", "n", *counts), "n", SHORT_CODES + LONG_CODES)
+    codes = _codes(often)
+    others = np.array(totals[2:]) - np.array([often[c].to_numpy().sum() for c in counts])
+    n_others = int(others.sum())
+    spelled = (totals[1] + 1) / (n_others + 2)
     shares = (per_language + 1e-3) / (ends + 1e-3 * kinds)
-    spelled_words, end_log2 = spell(words.select("word", "hash", "n", *counts), folder)
+    spelled_words, _ = spell(words.select("word", "hash", "n", *counts), folder)
+
+    def base_score(n: np.ndarray | int) -> np.ndarray:
+        return np.log10((n + 0.5) / max(n_tokens + 0.5 * (n_kinds + 1), 0.5))
 
-    def log_scores(n: np.ndarray, log2_spelled: np.ndarray) -> list[np.ndarray]:
-        """By smoothed counts, then by the model for each language; ``n`` has a row for each language."""
-        everywhere = n.sum(0)
-        base = np.log10((everywhere + 0.5) / max(n_tokens + 0.5 * (n_kinds + 1), 0.5))
-        drawn = OWN_LANGUAGE * n / np.maximum(tokens, 1)[:, None] + (1 - OWN_LANGUAGE) * everywhere / max(n_tokens, 1)
-        return [base, *np.log10((1 - spelled) * drawn + spelled * np.exp2(np.maximum(log2_spelled, -1000)))]
+    def word_scores(n: np.ndarray, log2_spelled: np.ndarray) -> np.ndarray:
+        """Which of the words without a code it is, in each language; ``n`` has a row for each language."""
+        drawn = OWN_LANGUAGE * n / np.maximum(others, 1)[:, None] + (1 - OWN_LANGUAGE) * n.sum(0) / max(n_others, 1)
+        return np.log10((1 - spelled) * drawn + spelled * np.exp2(np.maximum(log2_spelled, -1000)))
 
-    fields = ["base", *(f"own_{k}" for k in range(kinds))]
+    fields = ["known", "base", *(f"own_{k}" for k in range(kinds))]
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), STEP):
                 part = batch.slice(at, STEP)
                 n = np.stack([part.column(2 + k).to_numpy() for k in range(kinds)])
-                scores = log_scores(n, part.column(1).to_numpy())
+                own = np.where(np.isin(part.column(0).to_numpy(), codes.hashes), 0.0, word_scores(n, part.column(1).to_numpy()))
+                scores = [(n.sum(0) > 0).astype(float), base_score(n.sum(0)), *own]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n.sum(0)), *map(pa.array, scores)], ["hash", "n", *fields])
 
     schema = "hash long, n long, " + ", ".join(f"{field} double" for field in fields)
-    spelled_words.select("hash", "log2", *counts).mapInArrow(score_words, schema).write.parquet(f"{folder}/scores")
+    running = running_log2(docs, F.when(training, number), kinds, codes, folder).select(
+        F.col("gram").alias("hash"), F.col("uses").alias("n"), F.lit(0.0).alias("known"), F.lit(0.0).alias("base"),
+        *((F.col(f"log2_{k}") * float(np.log10(2))).alias(f"own_{k}") for k in range(kinds)))
+    scored_words = spelled_words.select("hash", "log2", *counts).mapInArrow(score_words, schema)
+    scored_words.union(running).write.parquet(f"{folder}/scores")
     scores = spark.read.schema(schema).parquet(f"{folder}/scores")
-    common = most_used(scores, "n", COMMON_WORDS).sort_by("hash")
+    common = most_used(scores, "n", COMMON_SCORES).sort_by("hash")
     keys = np.append(common["hash"].to_numpy(), np.iinfo(np.int64).max)
-    values = np.column_stack((common["n"].to_numpy() > 0, *(common[field].to_numpy() for field in fields))).astype(float)
+    values = np.column_stack([common[field].to_numpy() for field in fields])
     table = spark.sparkContext.broadcast((keys, np.vstack((values, np.zeros((1, values.shape[1]))))))
-    at_end = log_scores(per_language[:, None], np.array([end_log2]))
-    at_end = [float(ends > 0), *(float(s[0]) for s in at_end)]
-    sums = ["known", *fields]
-    names = ["row", "doc_id", "training", "n_tokens", "n_bytes", *sums, "rare"]
+    at_end = [float(ends > 0), float(base_score(ends)), *[0.0] * kinds]
+    names = ["row", "doc_id", "training", "n_tokens", "n_bytes", *fields, "rare"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = table.value
@@ -394,30 +498,34 @@ def score_texts(docs: DataFrame, training: Column, folder: str, language: str |
         for batch in batches:
             for texts in ta.text_slices(batch.column(2)):
                 found, hashes = _words(texts)
-                at = np.searchsorted(keys[:-1], hashes)
-                hit = (keys[at] == hashes) & (at < len(keys) - 1)
-                owner, at = found.text[hit], at[hit]
-                rare = np.concatenate(([0], np.cumsum(np.bincount(found.text[~hit], minlength=len(texts)))))
+                grams, text = _running_grams(found, hashes, len(texts), codes)
+                wanted, owner = np.concatenate((hashes, grams)), np.concatenate((found.text, text))
+                at = np.searchsorted(keys[:-1], wanted)
+                hit = (keys[at] == wanted) & (at < len(keys) - 1)
+                missed = np.flatnonzero(~hit)
+                missed = missed[np.argsort(owner[missed], kind="stable")]
+                rare = np.concatenate(([0], np.cumsum(np.bincount(owner[missed], minlength=len(texts)))))
+                owner, at = owner[hit], at[hit]
                 columns = [
                     pa.array(row + np.arange(len(texts))),
                     *(batch.column(k).slice(texts.first, len(texts)) for k in (0, 1)),
                     pa.array(np.bincount(found.text, minlength=len(texts)) + 1),
                     pa.array(np.diff(texts.offsets) + 1),
-                    *(pa.array(np.bincount(owner, values[at, k], len(texts)) + at_end[k]) for k in range(len(sums))),
-                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~hit])),
+                    *(pa.array(np.bincount(owner, values[at, k], len(texts)) + at_end[k]) for k in range(len(fields))),
+                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(wanted[missed])),
                 ]
                 row += len(texts)
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    types = ["long", id_type, "boolean", "long", "long", *("double" for _ in sums), "array<long>"]
+    types = ["long", id_type, "boolean", "long", "long", *("double" for _ in fields), "array<long>"]
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, types))
     docs.select("doc_id", training.alias("training"), "text").mapInArrow(look_up, schema).write.parquet(f"{folder}/texts")
     texts = spark.read.schema(schema).parquet(f"{folder}/texts")
-    rest = texts.select("row", F.explode("rare").alias("hash")).join(scores.withColumn("known", F.signum("n")), "hash")
-    rest = rest.groupBy("row").agg(*(F.sum(c).alias(f"_{c}") for c in sums))
+    rest = texts.select("row", F.explode("rare").alias("hash")).join(scores, "hash")
+    rest = rest.groupBy("row").agg(*(F.sum(c).alias(f"_{c}") for c in fields))
     whole = texts.drop("rare").join(rest, "row", "left")
-    whole = whole.withColumns({c: F.col(c) + F.coalesce(f"_{c}", F.lit(0.0)) for c in sums})
+    whole = whole.withColumns({c: F.col(c) + F.coalesce(f"_{c}", F.lit(0.0)) for c in fields})
     parts = [F.col(f"own_{k}") + float(np.log10(shares[k])) for k in range(kinds)]
     best = F.greatest(*parts) if kinds > 1 else parts[0]
     score = best + F.log10(sum((F.pow(F.lit(10.0), part - best) for part in parts), F.lit(0.0)))

@@ -243,6 +243,19 @@ def test_language_model_scores(spark, docs, texts, empty):
     assert mixing_lm.score_texts(empty, training, work_path(spark, "test-lm")).count() == 0
 
 
+def test_language_model_looks_across_words(spark):
+    """Made-up texts in which each word tells the next."""
+    circle = ["ka", "lo", "mi", "nu", "sta"]
+    known = [" ".join(circle[(i + k) % 5] for k in range(40)) for i in range(40)]
+    asked = ["ka lo mi nu sta ka lo", "ka nu lo sta mi lo ka"]
+    pairs = ["", *(" ".join(p) for n in (1, 2) for p in itertools.product(circle, repeat=n))]
+    docs = spark.createDataFrame([*enumerate(known + asked + pairs)], "doc_id long, text string")
+    rows = mixing_lm.score_texts(docs, F.col("doc_id") < len(known), work_path(spark, "test-lm")).orderBy("doc_id").collect()
+    in_order, shuffled, *scores = [r["score"] for r in rows[len(known) :]]
+    assert in_order > shuffled + 3
+    assert sum(10**s for s in scores) <= 1
+
+
 def _spelled(spark, known, others):
     """Log2 of the probability of each of ``others``, learned from ``known``."""
     rows = [(bytearray(w), i, int(i < len(known))) for i, w in enumerate([*known, *others])]
