@@ -48,7 +48,12 @@ class Spans(NamedTuple):
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a string column into runs of whole texts; a null counts as an empty text."""
+    """Cut a string column into runs of whole texts; a null counts as an empty text.
+
+    Arrow keeps freed memory for later use, in every worker of a machine; what earlier batches
+    took goes back to the system here.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")

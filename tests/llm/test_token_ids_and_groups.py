@@ -82,3 +82,16 @@ def test_texts_are_not_shuffled_to_drop_near_copies(spark):
     assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "x y"), (0, f"{said} 0"), (40, "alone"), (41, None)}
     assert kept.count() == 4
+
+
+def test_memory_of_earlier_batches_goes_back_to_the_system():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096
+
+    # Made-up batches of 1 MB each.
+    batches = [pa.array(["word " * 200] * 1000) for _ in range(200)]
+    full = held()
+    del batches
+    list(textarrays.text_slices(pa.array(["some words"])))
+    assert full - held() > 150 << 20
