@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from logtally.functions.timeparse import utc_day
 from logtally.operators import access_log as al
 from logtally.operators import corpus as cp
+from logtally.session import written
 from logtally.sources.paths import exists
 
 TABLE_COLUMNS = ("line_id", "user_name", "action", "ip", "event_time", "arrived_at", "event_day")
@@ -48,19 +49,30 @@ def read_records_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table)
 
 
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """Records and unusable lines in one table, one row per ``line_id``: ``reason`` is null for a record.
+
+    A record has no ``line`` and an unusable line no fields, so both are as narrow as on their own.
+    """
+    parsed = al.parse_access_lines(lines).withColumn("event_day", utc_day("event_time"))
+    usable = F.col("reason").isNull()
+    fields = [F.when(usable, F.col(c)).alias(c) for c in TABLE_COLUMNS if c != "line_id"]
+    return parsed.select("line_id", *fields, F.when(~usable, F.col("line")).alias("line"), "reason").distinct()
+
+
 def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
     """Merge one batch of raw access lines into the day-partitioned records table.
 
     Valid records (one per line_id) whose line_id is absent from the table are
     appended under ``event_day=...``; invalid lines go, once per line_id, to
-    ``quarantine`` in the same way.  The batch is parsed once and checkpointed;
+    ``quarantine`` in the same way.  The batch is read and parsed once and stored;
     only the table partitions of the event days the batch touches (a short
     list, bounded by the days in the batch) are read to find ids already
     loaded, so a load costs in proportion to the batch, not to the table.
     """
     spark = lines.sparkSession
-    recs = al.access_records(lines).withColumn("event_day", utc_day("event_time")) \
-             .select(*TABLE_COLUMNS).checkpoint(eager=True)
+    parsed = written(_parsed_once(lines), "ingest")
+    recs = parsed.filter(F.col("reason").isNull()).select(*TABLE_COLUMNS)
     if exists(spark, table):
         days = [r.event_day for r in recs.select("event_day").distinct().collect()]
         known = [d for d in days if d is not None]
@@ -72,7 +84,7 @@ def ingest_access_records(lines: DataFrame, table: str, quarantine: str | None =
         recs = recs.join(have, cond, "left_anti")
     recs.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table)
     if quarantine:
-        bad = al.access_quarantine(lines)
+        bad = parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason")
         if exists(spark, quarantine):
             known_bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select("line_id")
             bad = bad.join(known_bad, "line_id", "left_anti")

@@ -6,7 +6,7 @@ from logtally.operators import access_log as al
 from logtally.operators import corpus as cp
 from logtally.plans import merges as mg
 from logtally.plans import reports as r
-from logtally.sources.tables import read_table
+from logtally.sources.tables import ACCESS_LINES, read_table
 
 
 def rows(df):
@@ -66,3 +66,20 @@ def test_ingest_starts_from_an_empty_batch(spark, sf001, scratch):
         "line_id", "user_name", "action", "ip", "event_time", "arrived_at")
     assert rows(got) == rows(r.parse_access_log(spark, sf001))
     assert spark.read.parquet(bad).count() == r.access_log_quarantine(spark, sf001).count()
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up log: three records, one of them twice, and a line without an action.
+    rows = [(n, "f", 0, line, None) for n, line in ((1, "al login 1.1.1.1"), (2, "bo login"), (3, "cy logout"), (3, "cy logout"), (4, "al"))]
+    lines = spark.createDataFrame(rows, ACCESS_LINES).mapInArrow(counted, ACCESS_LINES)
+    mg.ingest_access_records(lines, scratch + "/once", scratch + "/once_bad")
+    assert read.value == 5
+    assert sorted(r.line_id for r in mg.read_records_table(spark, scratch + "/once").collect()) == [1, 2, 3]
+    assert [tuple(r) for r in spark.read.parquet(scratch + "/once_bad").collect()] == [(4, "al", "one_field")]
