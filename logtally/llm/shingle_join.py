@@ -22,14 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtally.llm import textarrays as ta
 from logtally.llm.sums import summed
-from logtally.operators.graph import connected_components
+from logtally.operators.graph import linked_components, lowest_reached
+from logtally.session import written
 
 GROUP_SHINGLES = 3 << 19
 FREQUENCY_SLOTS = 1 << 20
@@ -152,32 +152,24 @@ def _alike(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return runs
 
 
-def _joined(pairs: DataFrame, by: str, partitions: int, percent: int = 0) -> DataFrame:
-    """``set_id, part``: sets that the values of ``by`` in one partition connect have one ``part``.
-
-    The parts connect the same sets as those values, with far fewer rows.  With ``percent`` a value
-    connects only sets whose ``n_shingles`` allow links.
-    """
+def _met(prefixes: DataFrame, percent: int) -> DataFrame:
+    """``set_id, other``: links that connect the sets which meet in a shingle and whose sizes allow a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[column.to_numpy() for column in batch.columns] for batch in batches]
-        own, values, sizes = (np.concatenate(c) for c in zip(*columns)) if columns else (np.zeros(0, np.int64),) * 3
+        if not columns:
+            return
+        own, values, sizes = (np.concatenate(c) for c in zip(*columns))
         ids, sets = np.unique(own, return_inverse=True)
         shingles = _alike(values, sizes, percent)
-        label, before = np.arange(len(ids)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            lowest = np.full(len(shingles), len(ids))
-            np.minimum.at(lowest, shingles, label[sets])
-            np.minimum.at(label, sets, lowest[shingles])
-            label = label[label]
-        several = np.bincount(label, minlength=len(ids))[label] > 1
-        partition = np.uint64(TaskContext.get().partitionId() * int(ta.BASE) % 2**64)
-        parts = ta.mix(ids[label[several]].view(np.uint64) + partition)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(parts.view(np.int64))], ["set_id", "part"])
-
-    sizes = F.col("n_shingles") if percent else F.lit(0).cast("long")
-    return pairs.select("set_id", by, sizes).repartition(partitions, by).mapInArrow(run, "set_id long, part long")
+        first = np.empty(len(own), np.int64)
+        first[shingles[::-1]] = sets[::-1]
+        lowest = lowest_reached(sets, first[shingles], len(ids))
+        several = np.bincount(lowest, minlength=len(ids))[lowest] > 1
+        yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(ids[lowest[several]])], ["set_id", "other"])
+
+    partitions = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prefixes.repartition(partitions, "shingle").mapInArrow(run, "set_id long, other long")
 
 
 class _Forest:
@@ -243,7 +235,7 @@ def connect(sizes: np.ndarray, keys: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _search(groups: DataFrame, percent: int) -> DataFrame:
-    """``set_id, part``: sets with the same ``part`` are connected inside their group."""
+    """``set_id, other``: links that connect the sets which are connected inside their group."""
 
     def run(table: pa.Table) -> pa.Table:
         _, first = np.unique(table["set_id"].to_numpy(), return_index=True)
@@ -254,9 +246,9 @@ def _search(groups: DataFrame, percent: int) -> DataFrame:
         ids = table["set_id"].to_numpy()
         labels = connect(table["n_shingles"].to_numpy(), lists.flatten().to_numpy(), percent)
         several = np.bincount(labels, minlength=len(ids))[labels] > 1
-        return pa.table({"set_id": ids[several], "part": ids[labels[several]]})
+        return pa.table({"set_id": ids[several], "other": ids[labels[several]]})
 
-    return groups.groupBy("_group", "_row", "_column").applyInArrow(run, "set_id long, part long")
+    return groups.groupBy("_group", "_row", "_column").applyInArrow(run, "set_id long, other long")
 
 
 def _looked_up(rows: DataFrame) -> DataFrame:
@@ -265,7 +257,7 @@ def _looked_up(rows: DataFrame) -> DataFrame:
     Every task gets up to ``LOOKED_UP_ROWS`` of them, so that the texts and shingles they are
     joined with stay where they are.
     """
-    rows = rows.checkpoint()
+    rows = written(rows, "looked-up")
     return F.broadcast(rows) if rows.count() <= LOOKED_UP_ROWS else rows
 
 
@@ -277,7 +269,7 @@ def _with_groups(sets: DataFrame, components: DataFrame, room: int) -> DataFrame
     """
     held = components.join(sets.select("set_id", "n_shingles"), "set_id")
     sizes = held.groupBy("component").agg(F.sum("n_shingles").alias("_n"), F.count("*").alias("_sets"))
-    sizes = sizes.where(F.col("_sets") > 1).select("component", "_n").checkpoint()
+    sizes = written(sizes.where(F.col("_sets") > 1).select("component", "_n"), "component-sizes")
     small = sizes.where(F.col("_n") <= room).agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
     large, blocks = F.col("_n") > room, F.ceil(2 * F.col("_n") / room).cast("int")
     block = F.when(large, F.pmod(F.xxhash64("set_id"), blocks)).otherwise(0).cast("int")
@@ -311,6 +303,7 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     _sets_of(keyed, size, counted_only=True).write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
     classes = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_doc"))
+    classes = written(classes, "shingle-classes")
 
     held = rows.select("set_id", F.explode("shingles").alias("shingle"))
     held = held.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("_last"))
@@ -326,13 +319,11 @@ def link_documents(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     found.select("set_id", "n_shingles", "shingles").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    near = _joined(_prefixes(sets, _slot_counts(sets), percent), "shingle", partitions, percent)
-    met = connected_components(_joined(near, "part", -(-partitions // 8)), "set_id", "part")
-    parts = _search(_with_groups(sets, met, GROUP_SHINGLES), percent)
-    linked = connected_components(parts, "set_id", "part").join(classes, "set_id")
+    met = linked_components(_met(_prefixes(sets, _slot_counts(sets), percent), percent), "set_id", "other")
+    links = _search(_with_groups(sets, met, GROUP_SHINGLES), percent)
+    linked = written(linked_components(links, "set_id", "other").join(classes, "set_id"), "linked-sets")
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("_smallest"))
-    linked = linked.join(smallest, "component").select("set_id", "component", "_smallest")
+    linked = _looked_up(linked.join(smallest, "component").select("set_id", "component", "_smallest"))
     ids = classes.join(linked, "set_id", "left").select(
         "set_id",
         F.coalesce("component", "set_id").alias("component"),

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 
 from logtally.operators import access_log as al
 from logtally.operators import graph as gr
@@ -121,6 +122,19 @@ def test_key_sorted_shards_laws(spark, sf001):
         assert [b for _, b in rv] == sorted(b for _, b in rv)
 
 
+@pytest.mark.parametrize("at_once", [2, 1 << 20])
+def test_long_chains_are_connected_in_few_rounds(spark, monkeypatch, at_once):
+    monkeypatch.setattr(gr, "LINKS_AT_ONCE", at_once)
+    written, rounds = gr._first_connected, []
+    monkeypatch.setattr(gr, "_first_connected", lambda links, order: rounds.append(order) or written(links, order))
+    # Made-up users: a chain of 600 in which each shares an address with the next, and two loners.
+    pairs = [(f"u{i:03}", f"{i + k}") for i in range(600) for k in (0, 1)] + [("x", "x"), ("y", None), ("z", None)]
+    pairs = spark.createDataFrame(pairs, "node string, attr string")
+    got = {row.node: row.component for row in gr.connected_components(pairs).collect()}
+    assert got == {f"u{i:03}": "u000" for i in range(600)} | {"x": "x", "y": "y", "z": "z"}
+    assert at_once == 2 or len(rounds) <= 2
+
+
 def test_connected_components_brute_force(spark):
     # Made-up (user, ip) pairs: two linked groups, a chain and a loner.
     pairs = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3"), ("e", "3"),
