@@ -345,6 +345,7 @@ def keep_one_of_each(docs: DataFrame, folder: str, size: int = 5, percent: int =
     """
     linked = link_documents(docs, folder, size, percent).groupBy("row_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("component").alias("component"), (F.count("*") > 1).alias("_repeated"))
+    linked = written(linked, "linked-documents")
     first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_first")
     several = linked.where("component is not null").groupBy("component").agg(first, F.count("*").alias("_n")).where("_n > 1")
     marked = linked.join(several, "component", "left").select(

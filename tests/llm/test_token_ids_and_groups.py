@@ -84,6 +84,14 @@ def test_texts_are_not_shuffled_to_drop_near_copies(spark):
     assert kept.count() == 4
 
 
+def test_links_are_worked_out_once_to_drop_near_copies(spark, monkeypatch):
+    looked_up, plans = shingle_join._looked_up, []
+    monkeypatch.setattr(shingle_join, "_looked_up", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or looked_up(rows))
+    docs = spark.createDataFrame([(i, f"made up words for this test {i // 2}") for i in range(8)], "doc_id long, text string")
+    assert shingle_join.keep_one_of_each(docs, work_path(spark, "test-once"), 4, 85).count() == 4
+    assert "set_id" in plans[0] and "set_id" not in plans[-1]
+
+
 def test_memory_of_earlier_batches_goes_back_to_the_system():
     def held():
         with open("/proc/self/statm") as f:
